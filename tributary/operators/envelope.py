@@ -22,6 +22,16 @@ IMAGE_OPS = ("r", "c", "u")
 ENVELOPE_COLUMNS = ["parsed", "op", "ts_ms", "lsn", "source_ts_ms", "has_before", "has_after"]
 
 
+def with_columns_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Add columns that later filters reference, evaluated once per row.
+
+    The columns are produced by a one-row generator, which the optimizer does
+    not push predicates through; a derived column is therefore never
+    re-evaluated inside each predicate that mentions it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def parse_envelope(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add the parsed envelope to each record.
 
@@ -35,7 +45,11 @@ def parse_envelope(records: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = list(records.columns) if keep is None else keep
     text = J.value_text(F.col("value"))
     raw = J.parse_json_text(text)
-    staged = records.select(*keep, text.alias("_text"), raw.alias("_raw"))
+    # The parse sits in a one-row generator: predicates on envelope fields
+    # cannot be pushed below it, so the optimizer never substitutes the parse
+    # into each predicate (which would parse a value once per reference).
+    # Predicates on record columns such as topic still reach the scan.
+    staged = records.select(*keep, F.inline(F.array(F.struct(text.alias("_text"), raw.alias("_raw")))))
     is_obj = J.is_json_object_text(F.col("_text"), F.col("_raw"))
     staged = staged.select(*keep, is_obj.alias("parsed"),
                            F.when(is_obj, F.col("_raw")).alias("env"))
@@ -114,7 +128,7 @@ def change_events(parsed: DataFrame, topics: tuple[str, ...] = ENTITY_TOPICS) ->
     ev = parsed.filter(F.col("topic").isin(*topics) & F.col("parsed")
                        & F.col("op").isin(*CHANGE_OPS))
     key_id, line_item = _key_columns(key_image())
-    ev = ev.withColumn("key_id", key_id).withColumn("line_item", line_item)
+    ev = with_columns_once(ev, key_id.alias("key_id"), line_item.alias("line_item"))
     needs_line = F.col("topic").isin(*[s.topic for s in RETAIL if len(s.key) > 1])
     return ev.filter(F.col("key_id").isNotNull() & (~needs_line | F.col("line_item").isNotNull()))
 

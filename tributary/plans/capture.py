@@ -92,3 +92,34 @@ def source_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(agg.filter(F.col("n_rows") >= 2).select(
             F.lit(spec.table).alias("table_name"), "key_id", "line_item", "n_rows", "n_distinct"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ----------------------------------------------------------- reference SQL
+
+DIFF_CAPTURE_SQL = """
+WITH o AS (SELECT DISTINCT productid, productname, category, listprice FROM store_product_extracts
+           WHERE extract_date = DATE '2026-03-04'),
+     n AS (SELECT DISTINCT productid, productname, category, listprice FROM store_product_extracts
+           WHERE extract_date = DATE '2026-03-05')
+SELECT coalesce(o.productid, n.productid) AS productid,
+       CASE WHEN o.productid IS NULL THEN 'c' WHEN n.productid IS NULL THEN 'd' ELSE 'u' END AS op,
+       o.productname AS before_productname, o.category AS before_category, o.listprice AS before_listprice,
+       n.productname AS after_productname, n.category AS after_category, n.listprice AS after_listprice
+FROM o FULL OUTER JOIN n ON o.productid = n.productid
+WHERE o.productid IS NULL OR n.productid IS NULL
+   OR o.productname IS DISTINCT FROM n.productname OR o.category IS DISTINCT FROM n.category
+   OR o.listprice IS DISTINCT FROM n.listprice"""
+
+SOURCE_KEY_CONFLICTS_SQL = """
+SELECT 'customer' AS table_name, customerid AS key_id, CAST(NULL AS BIGINT) AS line_item,
+       count(*) AS n_rows, count(DISTINCT (customerid, firstname, lastname, emailaddress)) AS n_distinct
+FROM customer_rows WHERE customerid IS NOT NULL GROUP BY customerid HAVING count(*) >= 2
+UNION ALL
+SELECT 'product', productid, NULL, count(*),
+       count(DISTINCT (productid, productname, category, listprice))
+FROM product_rows WHERE productid IS NOT NULL GROUP BY productid HAVING count(*) >= 2
+UNION ALL
+SELECT 'salesorder', salesorderid, lineitem, count(*),
+       count(DISTINCT (salesorderid, orderdate, customerid, lineitem, productid, orderqty, lineitemtotal))
+FROM salesorder_rows WHERE salesorderid IS NOT NULL AND lineitem IS NOT NULL
+GROUP BY salesorderid, lineitem HAVING count(*) >= 2"""

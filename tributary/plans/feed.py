@@ -11,6 +11,7 @@ from tributary.operators.envelope import (
     change_events, parse_envelope, record_outcome, validate_rows as _validate)
 from tributary.operators.fields import after_field_pairs
 from tributary.plans.common import parsed_feed, write_table
+from tributary.plans.envelope_sql import CHANGE_EVENTS_CTE, ENVELOPE_CTE
 from tributary.plans.specs import (
     ENTITY_TOPICS, PRODUCT, RETAIL, SUBSCRIPTION, TRANSACTION_TOPIC)
 from tributary.sources.records import RECORD_COLUMNS, read_records, route_topic as _route, subscribe
@@ -196,3 +197,32 @@ def transaction_completeness(spark: SparkSession, folder: str) -> DataFrame:
     got = F.coalesce(F.col("received"), F.lit(0)).cast("bigint")
     return out.select("tx_id", F.col("expected").cast("bigint").alias("expected"),
                       got.alias("received"), F.coalesce(got == F.col("expected"), F.lit(False)).alias("complete"))
+
+
+# ----------------------------------------------------------- reference SQL
+
+ROUTE_TOPIC_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value FROM cdc_records
+WHERE topic = 'dbserver1.public.product'"""
+
+CHANGE_STREAM_SUBSCRIBE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM cdc_records
+WHERE regexp_full_match(topic, 'dbserver1.public.*')"""
+
+OP_COUNTS_BY_TOPIC_DAY_SQL = "WITH" + ENVELOPE_CTE + """
+SELECT topic, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN value IS NULL THEN 'tombstone'
+            WHEN j IS NOT NULL AND op IN ('r', 'c', 'u', 'd') THEN op ELSE 'invalid' END AS kind,
+       count(*) AS n_records
+FROM parsed
+WHERE topic IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder')
+GROUP BY ALL"""
+
+REDELIVERY_REPORT_SQL = "WITH" + CHANGE_EVENTS_CTE + """,
+copies AS (
+  SELECT topic, key_id, line_item, lsn, op, "partition", "offset", min("timestamp") AS ts
+  FROM events GROUP BY ALL
+)
+SELECT topic, key_id, line_item, lsn, op, count(*) AS deliveries,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM copies GROUP BY topic, key_id, line_item, lsn, op HAVING count(*) >= 2"""

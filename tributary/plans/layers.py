@@ -11,6 +11,8 @@ from tributary.operators.envelope import after, image_rows, typed_fields
 from tributary.operators.star import UNKNOWN, category_of
 from tributary.plans import medallion as M
 from tributary.plans.common import parsed_feed
+from tributary.plans.envelope_sql import (
+    ENVELOPE_CTE, PRODUCT_NAME_SQL, PRODUCT_PRICE_SQL, json_number, json_text)
 from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER, TableSpec
 from tributary.session import new_run_dir
 from tributary.sources import lake
@@ -111,4 +113,34 @@ def replay_bronze(spark: SparkSession, folder: str, start: dt.datetime | None =
     return M.layer_counts(spark, root, written)
 
 
+# ----------------------------------------------------------- reference SQL
+
+def _image_rows_sql(topic: str, select: str, key: str) -> str:
+    return ("WITH" + ENVELOPE_CTE + f"""
+SELECT * FROM (
+  SELECT {select} FROM parsed
+  WHERE topic = '{topic}' AND j IS NOT NULL AND has_after
+) WHERE {key} IS NOT NULL""")
+
+
+GOLD_DIM_CUSTOMER_SQL = _image_rows_sql(
+    "dbserver1.public.customer",
+    f"{json_number('aft', 'customerid', 'BIGINT')} AS customerid, {json_text('aft', 'firstname')} AS firstname, "
+    f"{json_text('aft', 'lastname')} AS lastname, {json_text('aft', 'emailaddress')} AS emailaddress",
+    "customerid")
+
+GOLD_DIM_PRODUCT_SQL = _image_rows_sql(
+    "dbserver1.public.product",
+    f"{json_number('aft', 'productid', 'BIGINT')} AS productid, {PRODUCT_NAME_SQL} AS name, "
+    f"{json_text('aft', 'category')} AS category, {PRODUCT_PRICE_SQL} AS price",
+    "productid")
+
+GOLD_FACT_SALES_SQL = _image_rows_sql(
+    "dbserver1.public.salesorder",
+    f"{json_number('aft', 'salesorderid', 'BIGINT')} AS order_id, "
+    f"{json_number('aft', 'customerid', 'BIGINT')} AS customer_id, "
+    f"{json_number('aft', 'productid', 'BIGINT')} AS product_id, "
+    f"{json_number('aft', 'orderqty', 'INTEGER')} AS quantity, {json_text('aft', 'orderdate')} AS order_date",
+    "order_id")
+
 __all__ = ["UNKNOWN"]

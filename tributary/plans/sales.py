@@ -9,6 +9,7 @@ from tributary.operators import changes as C
 from tributary.operators.envelope import entity_events
 from tributary.operators.star import MONEY_SUM, UNKNOWN, by_product, month_of, rollup, with_category
 from tributary.plans.common import parsed_feed, write_table
+from tributary.plans.envelope_sql import CURRENT_CUSTOMER_CTE
 from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER
 
 
@@ -120,3 +121,34 @@ def order_summary_current(spark: SparkSession, folder: str) -> DataFrame:
         F.min("order_date").alias("order_date"), F.min("customer_id").alias("customer_id"),
         F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum("line_total").cast(MONEY_SUM).alias("total"))
+
+
+# ----------------------------------------------------------- reference SQL
+
+STAR_UNITS_BY_CATEGORY_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT CASE WHEN l.product_id IS NULL OR p.category IS NULL THEN '(unknown)' ELSE p.category END AS category,
+       count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.line_total) AS DECIMAL(29,4)) AS revenue
+FROM current_salesorder l LEFT JOIN current_product p ON l.product_id = p.productid
+GROUP BY 1"""
+
+SALES_BY_MONTH_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT substr(order_date, 1, 7) AS month, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_total) AS DECIMAL(29,4)) AS revenue
+FROM current_salesorder GROUP BY 1"""
+
+ORDER_SUMMARY_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT order_id, min(order_date) AS order_date, min(customer_id) AS customer_id, count(*) AS n_lines,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_total) AS DECIMAL(29,4)) AS total
+FROM current_salesorder GROUP BY order_id"""
+
+ORPHAN_FACT_LINES_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """,
+flags AS (
+  SELECT l.order_id, l.line_item, l.product_id, l.customer_id,
+         l.product_id IS NOT NULL AND l.product_id NOT IN (SELECT productid FROM current_product) AS no_p,
+         l.customer_id IS NOT NULL AND l.customer_id NOT IN (SELECT customerid FROM current_customer) AS no_c
+  FROM current_salesorder l
+)
+SELECT order_id, line_item, product_id, customer_id,
+       CASE WHEN no_p AND no_c THEN 'both' WHEN no_p THEN 'product' ELSE 'customer' END AS missing
+FROM flags WHERE no_p OR no_c"""

@@ -29,10 +29,27 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_records(spark: SparkSession, folder: str, table: str = RECORDS_TABLE) -> DataFrame:
-    """Batch read of a recorded feed, columns in the broker schema's order."""
+def read_records(spark: SparkSession, folder: str, table: str = RECORDS_TABLE,
+                 balance: bool = True) -> DataFrame:
+    """Batch read of a recorded feed, columns in the broker schema's order.
+
+    Parsing envelopes is the costly step, and it runs in the scan's tasks.  A
+    feed stored in fewer splits than the session has cores (one large row
+    group, say) is spread over the cores first; a large feed already has far
+    more splits than cores and is left as it is, with no extra shuffle.
+    """
     df = spark.read.parquet(table_path(folder, table))
-    return df.select(*[F.col(c).cast(RECORD_SCHEMA[c].dataType) for c in RECORD_COLUMNS])
+    df = df.select(*[F.col(c).cast(RECORD_SCHEMA[c].dataType) for c in RECORD_COLUMNS])
+    return spread(df) if balance else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when ``df`` has fewer splits than
+    cores (a small feed, or a micro-batch from few broker partitions)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_record_stream(spark: SparkSession, folder: str, table: str = RECORDS_TABLE, *,

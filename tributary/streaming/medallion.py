@@ -38,7 +38,7 @@ from tributary.operators.envelope import after, parse_envelope, typed_fields
 from tributary.plans.medallion import BRONZE_TABLE, layer_counts
 from tributary.plans.specs import RETAIL, SUBSCRIPTION, TableSpec
 from tributary.sources import lake
-from tributary.sources.records import RECORD_COLUMNS, subscribe
+from tributary.sources.records import RECORD_COLUMNS, spread, subscribe
 
 METRICS_SCHEMA = ("run_id string, epoch_id bigint, layer string, table_name string, "
                   "n_rows bigint, status string, error string, processed_at timestamp")
@@ -104,7 +104,7 @@ class MedallionSink:
         if self.run_id is None:
             self.run_id = stream_run_id(spark, self.checkpoint)
         processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        raw = batch.select(*RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = spread(batch.select(*RECORD_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
         typed = None
         rows = []
         failed: list[str] = []

@@ -12,13 +12,21 @@ update stays deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.sequence import scan_by_key
 from tributary.plans.specs import TableSpec
 
 ROW_KEY = ["topic", "key_id", "line_item"]
 ORDER = ["lsn", "source_ts_ms", "offset", "partition"]
+# Ordered scans over a key's events split it into commit-log ranges of this
+# many lsn units (about 1 GiB of log each), so a hot key spreads over tasks.
+LSN_BUCKET = 1 << 30
+
+
+def lsn_bucket(width: int = LSN_BUCKET) -> Column:
+    return F.floor(F.col("lsn") / F.lit(width))
 
 
 def event_order() -> list[Column]:
@@ -94,7 +102,8 @@ def deleted_keys(events: DataFrame) -> DataFrame:
             .select(*ROW_KEY, F.timestamp_millis("source_ts_ms").alias("deleted_at")))
 
 
-def row_history(events: DataFrame, key: str, values: list[str]) -> DataFrame:
+def row_history(events: DataFrame, key: str, values: list[str],
+                bucket_width: int = LSN_BUCKET) -> DataFrame:
     """Versions of each row with half-open validity ranges.
 
     Duplicates are removed first (same key, lsn, op and values).  Each event
@@ -103,18 +112,18 @@ def row_history(events: DataFrame, key: str, values: list[str]) -> DataFrame:
     """
     distinct = dedup_events(events.withColumn("_img", F.col("has_after")),
                             [key], ["_img", *values])
-    w = Window.partitionBy(key).orderBy(*event_order())
-    seq = distinct.withColumn("valid_to", F.lead("source_ts_ms").over(w))
-    versions = seq.filter(F.col("_img"))
-    wv = Window.partitionBy(key).orderBy(*event_order())
+    seq = scan_by_key(distinct, [key], ORDER, lsn_bucket(bucket_width), nxt=("source_ts_ms",))
+    versions = scan_by_key(seq.filter(F.col("_img")), [key], ORDER, lsn_bucket(bucket_width),
+                           position="version")
     return versions.select(
-        key, F.row_number().over(wv).cast("int").alias("version"), *values,
+        key, F.col("version").cast("int").alias("version"), *values,
         F.timestamp_millis("source_ts_ms").alias("valid_from"),
-        F.timestamp_millis("valid_to").alias("valid_to"),
-        F.col("valid_to").isNull().alias("is_current"))
+        F.timestamp_millis("next_source_ts_ms").alias("valid_to"),
+        F.col("next_source_ts_ms").isNull().alias("is_current"))
 
 
-def value_periods(events: DataFrame, key: str, value: str) -> DataFrame:
+def value_periods(events: DataFrame, key: str, value: str,
+                  bucket_width: int = LSN_BUCKET) -> DataFrame:
     """Periods during which a key kept one value of ``value``.
 
     A period starts at an event with an after image whose value differs
@@ -125,15 +134,14 @@ def value_periods(events: DataFrame, key: str, value: str) -> DataFrame:
     distinct = dedup_events(events.withColumn("_img", F.col("has_after")),
                             [key], ["_img", value])
     relevant = distinct.filter(F.col("_img") | (F.col("op") == "d"))
-    w = Window.partitionBy(key).orderBy(*event_order())
-    prev_op = F.lag("op").over(w)
-    prev_val = F.lag(value).over(w)
-    starts = relevant.withColumn(
+    seq = scan_by_key(relevant, [key], ORDER, lsn_bucket(bucket_width), prev=("op", value))
+    prev_op = F.col("prev_op")
+    starts = seq.withColumn(
         "_start", F.col("_img") & (prev_op.isNull() | (prev_op == "d")
-                                   | ~prev_val.eqNullSafe(F.col(value))))
-    bounds = starts.filter(F.col("_start") | (F.col("op") == "d"))
-    wb = Window.partitionBy(key).orderBy(*event_order())
-    out = bounds.withColumn("_end", F.lead("source_ts_ms").over(wb)).filter(F.col("_start"))
+                                   | ~F.col("prev_" + value).eqNullSafe(F.col(value))))
+    bounds = starts.filter(F.col("_start") | (F.col("op") == "d")).drop("prev_op", "prev_" + value)
+    ends = scan_by_key(bounds, [key], ORDER, lsn_bucket(bucket_width), nxt=("source_ts_ms",))
+    out = ends.filter(F.col("_start"))
     return out.select(key, "lsn", value,
                       F.timestamp_millis("source_ts_ms").alias("valid_from"),
-                      F.timestamp_millis("_end").alias("valid_to"))
+                      F.timestamp_millis("next_source_ts_ms").alias("valid_to"))

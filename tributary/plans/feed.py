@@ -10,6 +10,7 @@ from tributary.operators import changes as C
 from tributary.operators.envelope import (
     change_events, parse_envelope, record_outcome, validate_rows as _validate)
 from tributary.operators.fields import after_field_pairs
+from tributary.operators.sequence import scan_by_key
 from tributary.plans.common import parsed_feed, write_table
 from tributary.plans.envelope_sql import CHANGE_EVENTS_CTE, ENVELOPE_CTE
 from tributary.plans.specs import (
@@ -161,20 +162,24 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return agg.filter(F.col("deliveries") >= 2).select(*ident, "deliveries", "first_seen", "last_seen")
 
 
+# Arrival-ordered scans split a key's records into broker-time hours.
+ARRIVAL_BUCKET_MICROS = 3600 * 1000 * 1000
+
+
 def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
     """Records that arrived after a newer change of the same row, per topic,
     and row keys whose last arrival is not their newest change."""
     ev = _events(spark, folder)
     records = ev.dropDuplicates(["topic", "partition", "offset"])
-    arrival = [F.col("timestamp"), F.col("partition"), F.col("offset")]
+    arrival = ["timestamp", "partition", "offset"]
     key = ["topic", "key_id", "line_item"]
-    w = Window.partitionBy(*key).orderBy(*arrival)
-    seen_max = F.max("lsn").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = records.withColumn("_stale", F.coalesce(seen_max > F.col("lsn"), F.lit(False)))
+    hour = F.floor(F.unix_micros("timestamp") / F.lit(ARRIVAL_BUCKET_MICROS))
+    scanned = scan_by_key(records, key, arrival, hour, prior_max="lsn")
+    flagged = scanned.withColumn("_stale", F.coalesce(F.col("prior_max_lsn") > F.col("lsn"), F.lit(False)))
     per_key = flagged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_stale").cast("long")).alias("stale"),
         F.max_by("lsn", F.struct(*arrival)).alias("_last_lsn"), F.max("lsn").alias("_max_lsn"))
-    wrong = (F.col("_last_lsn") < F.col("_max_lsn")).cast("long")
+    wrong = F.coalesce((F.col("_last_lsn") < F.col("_max_lsn")), F.lit(False)).cast("long")
     return per_key.groupBy("topic").agg(
         F.sum("n").alias("n_records"), F.sum("stale").alias("n_stale"),
         F.sum(wrong).alias("n_keys_wrong"))

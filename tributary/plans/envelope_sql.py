@@ -98,3 +98,62 @@ current_salesorder AS (
          {json_number('aft', 'lineitemtotal', 'DECIMAL(19,4)')} AS line_total
   FROM latest WHERE rn = 1 AND op <> 'd' AND topic = 'dbserver1.public.salesorder'
 )"""
+
+# Change events deduplicated by key, lsn, op and after-image values, keeping the
+# earliest-committed, lowest-offset copy (used by the history queries).
+def distinct_versions_cte(topic: str, values: dict[str, str]) -> str:
+    cols = ", ".join(f"{expr} AS {name}" for name, expr in values.items())
+    names = ", ".join(values)
+    return CHANGE_EVENTS_CTE + f""",
+typed AS (
+  SELECT key_id, lsn, op, has_after, source_ts_ms, "offset", "partition", {cols}
+  FROM events WHERE topic = '{topic}'
+),
+dedup AS (
+  SELECT key_id, lsn, op, has_after, {names},
+         min(struct_pack(ts := source_ts_ms, off := "offset", part := "partition")) AS o
+  FROM typed GROUP BY ALL
+),
+seq AS (
+  SELECT key_id, lsn, op, has_after, {names}, o.ts AS source_ts_ms,
+         o.off AS "offset", o.part AS "partition"
+  FROM dedup
+)"""
+
+
+def reject_reason_sql() -> str:
+    """The first reject reason of an entity record (NULL when valid)."""
+    from tributary.plans.specs import RETAIL
+    parts = []
+    for spec in RETAIL:
+        key_bad = " OR ".join(f"{json_number('img_v', k, 'BIGINT')} IS NULL" for k in spec.key)
+        casts = []
+        for src, typ in spec.numeric_fields():
+            if src in spec.key:
+                continue
+            sql_type = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}.get(typ, typ.upper())
+            casts.append(f"({json_present('img_v', src)} AND {json_number('img_v', src, sql_type)} IS NULL)")
+        cast_bad = " OR ".join(casts) if casts else "FALSE"
+        parts.append(f"WHEN topic = '{spec.topic}' THEN CASE WHEN {key_bad} THEN 'null_key' "
+                     f"WHEN {cast_bad} THEN 'bad_cast' END")
+    per_topic = "CASE " + " ".join(parts) + " END"
+    return f"""CASE WHEN j IS NULL THEN 'bad_json'
+     WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'bad_envelope'
+     WHEN op IN ('r', 'c', 'u') AND coalesce(json_type(j, '$.after'), 'NULL') <> 'OBJECT' THEN 'missing_image'
+     WHEN op = 'd' AND coalesce(json_type(j, '$.after'), 'NULL') = 'NULL'
+          AND coalesce(json_type(j, '$.before'), 'NULL') = 'NULL' THEN 'missing_image'
+     ELSE {per_topic} END"""
+
+
+VALIDATED_CTE = ENVELOPE_CTE + """,
+imaged AS (
+  SELECT *, CASE WHEN op = 'd' AND coalesce(json_type(j, '$.before'), 'NULL') <> 'NULL'
+                 THEN json_extract(j, '$.before') ELSE json_extract(j, '$.after') END AS img_v
+  FROM parsed
+),
+validated AS (
+  SELECT *, """ + reject_reason_sql() + """ AS reason
+  FROM imaged
+  WHERE topic IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder')
+    AND value IS NOT NULL
+)"""

@@ -12,7 +12,7 @@ from tributary.operators.envelope import (
 from tributary.operators.fields import after_field_pairs
 from tributary.operators.sequence import scan_by_key
 from tributary.plans.common import parsed_feed, write_table
-from tributary.plans.envelope_sql import CHANGE_EVENTS_CTE, ENVELOPE_CTE
+from tributary.plans.envelope_sql import CHANGE_EVENTS_CTE, ENVELOPE_CTE, VALIDATED_CTE
 from tributary.plans.specs import (
     ENTITY_TOPICS, PRODUCT, RETAIL, SUBSCRIPTION, TRANSACTION_TOPIC)
 from tributary.sources.records import RECORD_COLUMNS, read_records, route_topic as _route, subscribe
@@ -231,3 +231,92 @@ copies AS (
 SELECT topic, key_id, line_item, lsn, op, count(*) AS deliveries,
        min(ts) AS first_seen, max(ts) AS last_seen
 FROM copies GROUP BY topic, key_id, line_item, lsn, op HAVING count(*) >= 2"""
+
+PARSE_ENVELOPE_SQL = "WITH" + ENVELOPE_CTE + """
+SELECT topic, "partition", "offset", j IS NOT NULL AS parsed, op,
+       TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT) AS ts_ms, lsn, source_ts_ms,
+       CASE WHEN j IS NOT NULL THEN coalesce(json_type(j, '$.before'), 'NULL') = 'OBJECT' END AS has_before,
+       CASE WHEN j IS NOT NULL THEN has_after END AS has_after
+FROM parsed"""
+
+VALIDATE_ROWS_SQL = "WITH" + VALIDATED_CTE + """
+SELECT topic, "partition", "offset", reason FROM validated"""
+
+BRONZE_RECONCILIATION_SQL = "WITH" + VALIDATED_CTE + """,
+outcomes AS (
+  SELECT topic, CASE WHEN topic NOT IN ('dbserver1.public.customer', 'dbserver1.public.product',
+                                        'dbserver1.public.salesorder') THEN 'unrouted'
+                     WHEN value IS NULL THEN 'tombstone' END AS outcome
+  FROM cdc_records
+  WHERE topic NOT IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder')
+     OR value IS NULL
+  UNION ALL
+  SELECT topic, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END FROM validated
+)
+SELECT topic, outcome, count(*) AS n_records FROM outcomes GROUP BY ALL"""
+
+OUT_OF_ORDER_EVENTS_SQL = "WITH" + CHANGE_EVENTS_CTE + """,
+recs AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM events),
+scan AS (
+  SELECT *, max(lsn) OVER (PARTITION BY topic, key_id, line_item
+                           ORDER BY "timestamp", "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
+         row_number() OVER (PARTITION BY topic, key_id, line_item
+                            ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS from_last
+  FROM recs
+),
+per_key AS (
+  SELECT topic, key_id, line_item, count(*) AS n,
+         sum(CASE WHEN prior > lsn THEN 1 ELSE 0 END) AS stale,
+         max(lsn) AS mx, max(CASE WHEN from_last = 1 THEN lsn END) AS last_lsn
+  FROM scan GROUP BY ALL
+)
+SELECT topic, CAST(sum(n) AS BIGINT) AS n_records, CAST(sum(stale) AS BIGINT) AS n_stale,
+       CAST(sum(CASE WHEN last_lsn < mx THEN 1 ELSE 0 END) AS BIGINT) AS n_keys_wrong
+FROM per_key GROUP BY topic"""
+
+HOT_KEYS_TOP10_SQL = "WITH" + CHANGE_EVENTS_CTE + """,
+idents AS (SELECT DISTINCT topic, key_id, line_item, lsn, op FROM events),
+per_key AS (SELECT topic, key_id, line_item, count(*) AS n_events FROM idents GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY n_events DESC, topic, key_id NULLS FIRST,
+                                        line_item NULLS FIRST) AS rk
+  FROM per_key
+)
+SELECT CAST(rk AS INTEGER) AS rank, topic, key_id, line_item, n_events,
+       n_events / (SELECT count(*) FROM idents) AS share
+FROM ranked WHERE rk <= 10"""
+
+TRANSACTION_COMPLETENESS_SQL = "WITH" + CHANGE_EVENTS_CTE + """,
+ends AS (
+  SELECT json_extract_string(j, '$.id') AS tx_id,
+         max(TRY_CAST(json_extract_string(j, '$.event_count') AS BIGINT)) AS expected
+  FROM parsed
+  WHERE topic = 'dbserver1.transaction' AND j IS NOT NULL
+    AND json_extract_string(j, '$.status') = 'END' AND json_extract_string(j, '$.id') IS NOT NULL
+  GROUP BY 1
+),
+got AS (
+  SELECT tx, count(*) AS received FROM (
+    SELECT DISTINCT json_extract_string(j, '$.transaction.id') AS tx, topic, key_id, line_item, lsn, op
+    FROM events WHERE json_extract_string(j, '$.transaction.id') IS NOT NULL)
+  GROUP BY tx
+)
+SELECT e.tx_id, e.expected, coalesce(g.received, 0) AS received,
+       coalesce(coalesce(g.received, 0) = e.expected, FALSE) AS complete
+FROM ends e LEFT JOIN got g ON g.tx = e.tx_id"""
+
+SCHEMA_DRIFT_FIELDS_SQL = "WITH" + ENVELOPE_CTE + """,
+fields AS (
+  SELECT topic, unnest(json_keys(aft)) AS field, source_ts_ms FROM parsed
+  WHERE j IS NOT NULL AND has_after
+    AND topic IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder')
+)
+SELECT topic, field, count(*) AS n_events, epoch_ms(min(source_ts_ms)) AS first_seen,
+       epoch_ms(max(source_ts_ms)) AS last_seen,
+       (topic = 'dbserver1.public.customer' AND field IN ('customerid', 'firstname', 'lastname', 'emailaddress'))
+       OR (topic = 'dbserver1.public.product'
+           AND field IN ('productid', 'name', 'productname', 'category', 'price', 'listprice'))
+       OR (topic = 'dbserver1.public.salesorder'
+           AND field IN ('salesorderid', 'customerid', 'productid', 'orderqty', 'orderdate')) AS read_by_job
+FROM fields GROUP BY topic, field"""

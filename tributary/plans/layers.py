@@ -143,4 +143,36 @@ GOLD_FACT_SALES_SQL = _image_rows_sql(
     f"{json_number('aft', 'orderqty', 'INTEGER')} AS quantity, {json_text('aft', 'orderdate')} AS order_date",
     "order_id")
 
+DIMENSION_KEY_DUPLICATES_SQL = (
+    "WITH c AS (" + GOLD_DIM_CUSTOMER_SQL + "), p AS (" + GOLD_DIM_PRODUCT_SQL + """)
+SELECT 'dim_customer' AS dim, customerid AS key_id, count(*) AS n_rows,
+       count(DISTINCT (customerid, firstname, lastname, emailaddress)) AS n_versions
+FROM c GROUP BY customerid HAVING count(*) >= 2
+UNION ALL
+SELECT 'dim_product', productid, count(*), count(DISTINCT (productid, name, category, price))
+FROM p GROUP BY productid HAVING count(*) >= 2""")
+
+STAR_UNITS_BY_CATEGORY_SNAPSHOT_SQL = "WITH" + ENVELOPE_CTE + f""",
+snap AS (SELECT * FROM parsed WHERE j IS NOT NULL AND op = 'r' AND has_after),
+dim AS (
+  SELECT productid, category FROM (
+    SELECT {json_number('aft', 'productid', 'BIGINT')} AS productid,
+           {json_text('aft', 'category')} AS category,
+           row_number() OVER (PARTITION BY {json_number('aft', 'productid', 'BIGINT')}
+                              ORDER BY "offset" DESC, "partition" DESC) AS rn
+    FROM snap WHERE topic = 'dbserver1.public.product')
+  WHERE rn = 1 AND productid IS NOT NULL
+),
+fact AS (
+  SELECT * FROM (
+    SELECT {json_number('aft', 'salesorderid', 'BIGINT')} AS order_id,
+           {json_number('aft', 'productid', 'BIGINT')} AS product_id,
+           {json_number('aft', 'orderqty', 'INTEGER')} AS quantity
+    FROM snap WHERE topic = 'dbserver1.public.salesorder')
+  WHERE order_id IS NOT NULL
+)
+SELECT CASE WHEN f.product_id IS NULL OR d.category IS NULL THEN '(unknown)' ELSE d.category END AS category,
+       count(*) AS lines, CAST(sum(f.quantity) AS BIGINT) AS units
+FROM fact f LEFT JOIN dim d ON f.product_id = d.productid GROUP BY 1"""
+
 __all__ = ["UNKNOWN"]

@@ -152,3 +152,35 @@ flags AS (
 SELECT order_id, line_item, product_id, customer_id,
        CASE WHEN no_p AND no_c THEN 'both' WHEN no_p THEN 'product' ELSE 'customer' END AS missing
 FROM flags WHERE no_p OR no_c"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT CASE WHEN l.product_id IS NULL OR p.category IS NULL THEN '(unknown)' ELSE p.category END AS category,
+       substr(l.order_date, 1, 7) AS month, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.line_total) AS DECIMAL(29,4)) AS revenue
+FROM current_salesorder l LEFT JOIN current_product p ON l.product_id = p.productid
+GROUP BY 1, 2"""
+
+SALES_BY_CUSTOMER_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT l.customer_id, any_value(c.emailaddress) AS email, count(DISTINCT l.order_id) AS orders,
+       count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.line_total) AS DECIMAL(29,4)) AS revenue
+FROM current_salesorder l LEFT JOIN current_customer c ON l.customer_id = c.customerid
+GROUP BY l.customer_id"""
+
+TOP_PRODUCTS_BY_UNITS_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """,
+per_product AS (
+  SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, count(*) AS lines
+  FROM current_salesorder WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(quantity) IS NOT NULL
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY units DESC, product_id) AS rk FROM per_product)
+SELECT CAST(rk AS INTEGER) AS rank, r.product_id, p.name, r.units, r.lines
+FROM ranked r LEFT JOIN current_product p ON r.product_id = p.productid WHERE rk <= 10"""
+
+FACT_SALES_ENRICHED_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
+SELECT l.order_id, l.line_item, TRY_CAST(try_strptime(l.order_date, '%Y-%m-%d') AS DATE) AS order_date,
+       l.customer_id, c.emailaddress AS email, l.product_id,
+       CASE WHEN l.product_id IS NULL OR p.category IS NULL THEN '(unknown)' ELSE p.category END AS category,
+       p.price, l.quantity, l.line_total
+FROM current_salesorder l
+LEFT JOIN current_product p ON l.product_id = p.productid
+LEFT JOIN current_customer c ON l.customer_id = c.customerid"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import json as J
+from tributary.functions.time import utc_day, utc_day_of_millis
 from tributary.operators import changes as C
 from tributary.operators.envelope import (
     change_events, parse_envelope, record_outcome, validate_rows as _validate)
@@ -83,7 +84,7 @@ def op_counts_by_topic_day(spark: SparkSession, folder: str) -> DataFrame:
     kind = (F.when(F.col("value").isNull(), "tombstone")
             .when(F.col("parsed") & F.col("op").isin("r", "c", "u", "d"), F.col("op"))
             .otherwise("invalid"))
-    return (rows.select("topic", F.to_date("timestamp").alias("day"), kind.alias("kind"))
+    return (rows.select("topic", utc_day(F.col("timestamp")).alias("day"), kind.alias("kind"))
             .groupBy("topic", "day", "kind").agg(F.count(F.lit(1)).alias("n_records")))
 
 
@@ -127,7 +128,7 @@ def approx_distinct_changed_keys_daily(spark: SparkSession, folder: str,
     """Per entity topic and commit day: c/u/d records and an estimate of the
     distinct row keys they changed (HyperLogLog++, mergeable map-side)."""
     ev = _events(spark, folder).filter(F.col("op").isin(*CHANGE_KINDS))
-    day = F.to_date(F.timestamp_millis("source_ts_ms"))
+    day = utc_day_of_millis(F.col("source_ts_ms"))
     agg = ev.groupBy("topic", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.approx_count_distinct(F.struct("key_id", "line_item"), rsd).alias("approx_keys"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.time import utc_now
 from tributary.operators.envelope import after, image_rows, typed_fields
 from tributary.operators.star import UNKNOWN, category_of
 from tributary.plans import medallion as M
@@ -23,7 +24,7 @@ REPLAY_END = dt.datetime(2026, 4, 22)
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return utc_now()
 
 
 def _layer_job(spark: SparkSession, folder: str, spec: TableSpec, layer: str) -> DataFrame:

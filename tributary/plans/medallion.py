@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.time import utc_instant, utc_now
 from tributary.operators.envelope import after, image_rows, parse_envelope, typed_fields
 from tributary.plans.specs import RETAIL, SUBSCRIPTION, TableSpec
 from tributary.sources import lake
@@ -31,8 +32,8 @@ def typed_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def silver_rows(typed: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
     """Silver rows: typed rows plus one processing time for the whole batch."""
-    stamp = F.lit(processed_at) if processed_at is not None else F.current_timestamp()
-    return typed.withColumn("processed_at", stamp.cast("timestamp"))
+    stamp = utc_instant(processed_at) if processed_at is not None else F.current_timestamp()
+    return typed.withColumn("processed_at", stamp)
 
 
 def gold_rows(typed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -81,10 +82,10 @@ def replay_bronze(bronze: DataFrame, start=None, end=None,
     """Silver and Gold rebuilt from Bronze, optionally for broker time in [start, end)."""
     rows = bronze
     if start is not None:
-        rows = rows.filter(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+        rows = rows.filter(F.col("timestamp") >= utc_instant(start))
     if end is not None:
-        rows = rows.filter(F.col("timestamp") < F.lit(end).cast("timestamp"))
-    stamp = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = rows.filter(F.col("timestamp") < utc_instant(end))
+    stamp = processed_at or utc_now()
     return [t for t in layer_tables(rows, stamp, specs) if t[0] != "bronze"]
 
 

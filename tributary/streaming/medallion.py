@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.functions.time import utc_instant, utc_now
 from tributary.operators.envelope import after, parse_envelope, typed_fields
 from tributary.plans.medallion import BRONZE_TABLE, layer_counts
 from tributary.plans.specs import RETAIL, SUBSCRIPTION, TableSpec
@@ -103,7 +104,7 @@ class MedallionSink:
         spark = batch.sparkSession
         if self.run_id is None:
             self.run_id = stream_run_id(spark, self.checkpoint)
-        processed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        processed_at = utc_now()
         raw = spread(batch.select(*RECORD_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
         typed = None
         rows = []
@@ -123,7 +124,7 @@ class MedallionSink:
                         rows.append((layer, table, 0, "skipped_empty", None))
                         continue
                     part = typed.filter(F.col(s.table).isNotNull()).select(f"{s.table}.*")
-                    out = (part.withColumn("processed_at", F.lit(processed_at).cast("timestamp"))
+                    out = (part.withColumn("processed_at", utc_instant(processed_at))
                            if layer == "silver" else
                            part.select(*[F.col(f.silver).alias(f.gold)
                                          for f in s.fields if f.silver and f.gold]))

@@ -56,12 +56,15 @@ def _brute_events(spark, folder):
 
 def test_price_periods_brute_force(spark, odd):
     evs = _brute_events(spark, odd)
-    seen, uniq = set(), []
-    for e in sorted(evs, key=lambda e: (e["key_id"], e["lsn"], e["source_ts_ms"], e["offset"], e["partition"])):
-        ident = (e["key_id"], e["lsn"], e["op"], e["has_after"], e["price"])
-        if ident not in seen:
-            seen.add(ident)
-            uniq.append(e)
+    # one event per (key, lsn, op): the latest copy by commit time, offset, partition
+    best = {}
+    for e in evs:
+        ident = (e["key_id"], e["lsn"], e["op"])
+        rank = (e["source_ts_ms"], e["offset"], e["partition"])
+        if ident not in best or rank > best[ident][0]:
+            best[ident] = (rank, e)
+    uniq = sorted((e for _, e in best.values()),
+                  key=lambda e: (e["key_id"], e["lsn"], e["source_ts_ms"], e["offset"], e["partition"]))
     want = []
     by_key = {}
     for e in uniq:

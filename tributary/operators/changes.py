@@ -44,14 +44,27 @@ def dedup_changes(events: DataFrame) -> DataFrame:
 
 
 def dedup_events(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Distinct events per key, lsn, op and after-image values, keeping the
-    earliest-committed, lowest-offset copy's order fields."""
-    ident = [*keys, "lsn", "op", *values]
+    """Distinct events per key, lsn, op, connector read time (top-level
+    ``ts_ms``) and after-image values, keeping the earliest-committed,
+    lowest-offset copy's order fields.
+
+    A redelivered event is byte-identical to its first delivery, read time
+    included, so it collapses; two source rows captured by one snapshot share
+    key, lsn and op but were read at different times, so both are kept.
+    """
+    ident = [*keys, "lsn", "op", "ts_ms", *values]
     return (events.groupBy(*ident)
             .agg(F.min(F.struct("source_ts_ms", "offset", "partition")).alias("_o"))
             .select(*ident, "_o.source_ts_ms", "_o.offset", "_o.partition"))
 
 
+def identities(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One event per identity (key, lsn, op): the latest copy in event order."""
+    payload = F.struct(*[F.col(c) for c in ORDER[1:]], *[F.col(v) for v in values])
+    win = events.groupBy(*keys, "lsn", "op").agg(F.max(payload).alias("_w"))
+    return win.select(*keys, "lsn", "op", *[F.col("_w." + c).alias(c) for c in [*ORDER[1:], *values]])
+
+
 def latest_events(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The winning (latest) event per key, with its op, order fields and values."""
     payload = F.struct(*event_order(), F.col("op"), *[F.col(v) for v in values])
@@ -131,8 +144,7 @@ def value_periods(events: DataFrame, key: str, value: str,
     before the first event or after a delete.  It ends at the next period
     start or delete of the key.
     """
-    distinct = dedup_events(events.withColumn("_img", F.col("has_after")),
-                            [key], ["_img", value])
+    distinct = identities(events.withColumn("_img", F.col("has_after")), [key], ["_img", value])
     relevant = distinct.filter(F.col("_img") | (F.col("op") == "d"))
     seq = scan_by_key(relevant, [key], ORDER, lsn_bucket(bucket_width), prev=("op", value))
     prev_op = F.col("prev_op")

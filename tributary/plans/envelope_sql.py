@@ -101,22 +101,24 @@ current_salesorder AS (
 
 # Change events deduplicated by key, lsn, op and after-image values, keeping the
 # earliest-committed, lowest-offset copy (used by the history queries).
-def distinct_versions_cte(topic: str, values: dict[str, str]) -> str:
+def distinct_versions_cte(topic: str, values: dict[str, str], read_time: bool = True) -> str:
     cols = ", ".join(f"{expr} AS {name}" for name, expr in values.items())
     names = ", ".join(values)
     return CHANGE_EVENTS_CTE + f""",
 typed AS (
-  SELECT key_id, lsn, op, has_after, source_ts_ms, "offset", "partition", {cols}
+  SELECT key_id, lsn, op, has_after, source_ts_ms, "offset", "partition", {cols},
+         {"TRY_CAST(json_extract_string(j, '$.ts_ms') AS BIGINT)" if read_time else "NULL"} AS read_ts
   FROM events WHERE topic = '{topic}'
 ),
 dedup AS (
-  SELECT key_id, lsn, op, has_after, {names},
-         min(struct_pack(ts := source_ts_ms, off := "offset", part := "partition")) AS o
+  SELECT key_id, lsn, op, {"has_after, read_ts, " + names + "," if read_time else ""}
+         {"min" if read_time else "max"}(struct_pack(ts := source_ts_ms, off := "offset", part := "partition"
+                           {"" if read_time else ", has_after := has_after, " + ", ".join(f"{n} := {n}" for n in values)})) AS o
   FROM typed GROUP BY ALL
 ),
 seq AS (
-  SELECT key_id, lsn, op, has_after, {names}, o.ts AS source_ts_ms,
-         o.off AS "offset", o.part AS "partition"
+  SELECT key_id, lsn, op, {"has_after, " + names if read_time else "o.has_after AS has_after, " + ", ".join(f"o.{n} AS {n}" for n in values)},
+         o.ts AS source_ts_ms, o.off AS "offset", o.part AS "partition"
   FROM dedup
 )"""
 

@@ -157,3 +157,35 @@ def value_periods(events: DataFrame, key: str, value: str,
     return out.select(key, "lsn", value,
                       F.timestamp_millis("source_ts_ms").alias("valid_from"),
                       F.timestamp_millis("next_source_ts_ms").alias("valid_to"))
+
+
+def current_states(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> dict[str, DataFrame]:
+    """Current rows of several tables from one pass over the feed.
+
+    All entity topics are typed and aggregated together (one scan, one
+    parse, one shuffle).  The per-table split is placed behind a one-row
+    generator so the optimizer keeps the topic filters above the shared
+    aggregate, and the tables' plans reuse its shuffle instead of each
+    re-reading the feed.
+    """
+    from tributary.operators.envelope import change_events, typed_fields, after
+
+    topics = tuple(s.topic for s in specs)
+    ev = change_events(parsed, topics)
+    names = [c for s in specs for c in state_columns(s) if c not in key_columns(s)]
+    typed = ev.select("topic", "key_id", "line_item", *[F.col(c) for c in ORDER], "op",
+                      *[F.when(F.col("topic") == s.topic, col) for s in specs
+                        for col in typed_fields(after(), s, "state", skip_key=True)])
+    typed = typed.toDF("topic", "key_id", "line_item", *ORDER, "op", *names)
+    payload = F.struct(*[F.col(c) for c in ORDER], F.col("op"), *[F.col(n) for n in names])
+    winners = typed.groupBy("topic", "key_id", "line_item").agg(F.max(payload).alias("_w"))
+    shared = winners.select(F.inline(F.array(F.struct("topic", "key_id", "line_item", "_w"))))
+    out = {}
+    for s in specs:
+        keys = key_columns(s)
+        values = [c for c in state_columns(s) if c not in keys]
+        live = shared.filter((F.col("topic") == s.topic) & (F.col("_w.op") != "d"))
+        key_sel = [F.col("key_id").alias(keys[0])] + ([F.col("line_item").alias(keys[1])] if len(keys) > 1 else [])
+        out[s.table] = live.select(*key_sel, *[F.col("_w." + v).alias(v) for v in values]).select(
+            *state_columns(s))
+    return out

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import changes as C
-from tributary.operators.envelope import entity_events
 from tributary.operators.star import MONEY_SUM, UNKNOWN, by_product, month_of, rollup, with_category
 from tributary.plans.common import parsed_feed, write_table
 from tributary.plans.envelope_sql import CURRENT_CUSTOMER_CTE
@@ -16,10 +15,8 @@ from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER
 def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Current order lines, products and customers from one parse of the feed."""
     parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
-    lines = C.current_state(entity_events(parsed, SALESORDER), SALESORDER)
-    products = C.current_state(entity_events(parsed, PRODUCT), PRODUCT)
-    customers = C.current_state(entity_events(parsed, CUSTOMER), CUSTOMER)
-    return lines, products, customers
+    cur = C.current_states(parsed, (SALESORDER, PRODUCT, CUSTOMER))
+    return cur["salesorder"], cur["product"], cur["customer"]
 
 
 def star_units_by_category_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,31 @@ def test_hourly_counts_total(spark, small):
         F.col("topic").isin(*[s.topic for s in RETAIL]))
     assert got.agg(F.sum("n_records")).first()[0] == recs.count()
     assert got.filter(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def _split_feed(odd, tmp_path, parts=5):
+    """The odd feed split into files whose order scrambles arrival order."""
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{odd}/cdc_records.parquet")
+    n = table.num_rows
+    order = sorted(range(n), key=lambda i: (i * 7919) % n)
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for p in range(parts):
+        idx = order[p::parts]
+        pq.write_table(table.take(idx), folder / f"cdc_records-{p}.parquet")
+    return str(folder)
+
+
+def test_many_batches_any_order(spark, odd, tmp_path):
+    folder = _split_feed(odd, tmp_path)
+    lines = state.current_salesorder(spark, odd)
+    want = lines.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").cast("decimal(29,4)").alias("revenue"))
+    got = S.stream_daily_sales(spark, folder, max_files_per_trigger=1)
+    assert rows(got.collect()) == rows(want.collect())
+    cur = S.stream_current_state(spark, folder, max_files_per_trigger=1)
+    assert rows(cur.collect()) == rows(state.current_product(spark, odd).collect())
+    merged = {r.table_name: r.n_rows for r in S.merge_current_tables(spark, folder, max_files_per_trigger=1).collect()}
+    assert merged["salesorder"] == lines.count()

@@ -1,0 +1,79 @@
+"""Per-line state that turns a change stream into retract/insert deltas.
+
+Each order line keeps its winning event (latest by lsn, then commit time,
+offset, partition) in Spark's checkpointed group state.  When a micro-batch
+brings a newer event for the line, the line's previous contribution is
+retracted and the new one inserted (a delete only retracts), so aggregates
+downstream can be maintained by adding deltas instead of recomputing from
+all lines.  The per-group logic is a small Python helper; Spark partitions
+the lines by key and keeps the state.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+ORDER_FIELDS = ["lsn", "source_ts_ms", "offset", "partition"]
+LINE_STATE = ("lsn long, source_ts_ms long, offset long, partition int, op string, "
+              "order_date string, quantity int, line_total string")
+DELTAS = ("order_date string, d_lines long, d_units long, d_units_n long, "
+          "d_revenue decimal(29,4), d_revenue_n long")
+
+
+def _rank(row) -> tuple:
+    # NULLs order first, as in Spark's ascending order.
+    return tuple((row[f] is not None and not pd.isna(row[f]), row[f] if row[f] is not None and not pd.isna(row[f]) else 0)
+                 for f in ORDER_FIELDS)
+
+
+def _contribution(state: tuple | None, sign: int) -> dict | None:
+    if state is None or state[4] == "d":
+        return None
+    qty, total = state[6], state[7]
+    return {"order_date": state[5], "d_lines": sign,
+            "d_units": sign * int(qty) if qty is not None else 0, "d_units_n": sign if qty is not None else 0,
+            "d_revenue": Decimal(sign) * Decimal(total) if total is not None else Decimal(0),
+            "d_revenue_n": sign if total is not None else 0}
+
+
+def _line_deltas(key, batches, state):
+    old = tuple(state.get) if state.exists else None
+    best = old
+    best_rank = None if old is None else _rank(dict(zip(ORDER_FIELDS, old[:4])))
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            r = _rank(rec)
+            if best_rank is None or r > best_rank:
+                qty = rec["quantity"]
+                total = rec["line_total"]
+                best = (rec["lsn"], rec["source_ts_ms"], rec["offset"], rec["partition"], rec["op"],
+                        rec["order_date"], None if qty is None or pd.isna(qty) else int(qty),
+                        None if total is None or pd.isna(total) else str(total))
+                best = tuple(None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v
+                             for v in best)
+                best_rank = r
+    rows = []
+    if best is not old:
+        for part in (_contribution(old, -1), _contribution(best, 1)):
+            if part is not None:
+                rows.append(part)
+        state.update(best)
+    yield pd.DataFrame(rows, columns=["order_date", "d_lines", "d_units", "d_units_n",
+                                      "d_revenue", "d_revenue_n"])
+
+
+def line_deltas(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming deltas per order date from typed order-line events.
+
+    ``lines`` holds ``keys``, the order fields, ``op``, ``order_date``,
+    ``quantity`` and ``line_total``.  Output is append-only.
+    """
+    cols = [*keys, *ORDER_FIELDS, "op", "order_date", "quantity",
+            lines["line_total"].cast("string").alias("line_total")]
+    return (lines.select(*cols).groupBy(*keys)
+            .applyInPandasWithState(_line_deltas, DELTAS, LINE_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))

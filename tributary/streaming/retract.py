@@ -2,78 +2,92 @@
 
 Each order line keeps its winning event (latest by lsn, then commit time,
 offset, partition) in Spark's checkpointed group state.  When a micro-batch
-brings a newer event for the line, the line's previous contribution is
+brings a newer event for a line, the line's previous contribution is
 retracted and the new one inserted (a delete only retracts), so aggregates
-downstream can be maintained by adding deltas instead of recomputing from
-all lines.  The per-group logic is a small Python helper; Spark partitions
-the lines by key and keeps the state.
+downstream are maintained by adding deltas instead of recomputing from all
+lines.
+
+Lines are grouped into ``buckets`` state groups by a hash of their key, so
+the per-group cost of the Python state function is paid per touched bucket,
+not per line.  Choose ``buckets`` so a bucket holds a few thousand lines
+(about the expected line count divided by 5,000); it is fixed for the life of
+a checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 ORDER_FIELDS = ["lsn", "source_ts_ms", "offset", "partition"]
-LINE_STATE = ("lsn long, source_ts_ms long, offset long, partition int, op string, "
-              "order_date string, quantity int, line_total string")
+BUCKET_STATE = "lines string"
 DELTAS = ("order_date string, d_lines long, d_units long, d_units_n long, "
           "d_revenue decimal(29,4), d_revenue_n long")
+_OUT_COLUMNS = ["order_date", "d_lines", "d_units", "d_units_n", "d_revenue", "d_revenue_n"]
+_INPUT = ["order_id", "line_item", *ORDER_FIELDS, "op", "order_date", "quantity", "line_total"]
+DEFAULT_BUCKETS = 256
+
+
+def _clean(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def _rank(row) -> tuple:
+def _rank(values) -> tuple:
     # NULLs order first, as in Spark's ascending order.
-    return tuple((row[f] is not None and not pd.isna(row[f]), row[f] if row[f] is not None and not pd.isna(row[f]) else 0)
-                 for f in ORDER_FIELDS)
+    return tuple((v is not None, v if v is not None else 0) for v in values)
 
 
-def _contribution(state: tuple | None, sign: int) -> dict | None:
-    if state is None or state[4] == "d":
+def _contribution(line: list | None, sign: int) -> tuple | None:
+    """(date, lines, units, units present, revenue, revenue present) of a line state."""
+    if line is None or line[4] == "d":
         return None
-    qty, total = state[6], state[7]
-    return {"order_date": state[5], "d_lines": sign,
-            "d_units": sign * int(qty) if qty is not None else 0, "d_units_n": sign if qty is not None else 0,
-            "d_revenue": Decimal(sign) * Decimal(total) if total is not None else Decimal(0),
-            "d_revenue_n": sign if total is not None else 0}
+    qty, total = line[6], line[7]
+    return (line[5], sign, sign * int(qty) if qty is not None else 0, sign if qty is not None else 0,
+            Decimal(sign) * Decimal(total) if total is not None else Decimal(0),
+            sign if total is not None else 0)
 
 
-def _line_deltas(key, batches, state):
-    old = tuple(state.get) if state.exists else None
-    best = old
-    best_rank = None if old is None else _rank(dict(zip(ORDER_FIELDS, old[:4])))
+def _bucket_deltas(key, batches, state):
+    lines = json.loads(state.get[0]) if state.exists else {}
+    replaced: dict[str, list | None] = {}
     for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            r = _rank(rec)
-            if best_rank is None or r > best_rank:
-                qty = rec["quantity"]
-                total = rec["line_total"]
-                best = (rec["lsn"], rec["source_ts_ms"], rec["offset"], rec["partition"], rec["op"],
-                        rec["order_date"], None if qty is None or pd.isna(qty) else int(qty),
-                        None if total is None or pd.isna(total) else str(total))
-                best = tuple(None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v
-                             for v in best)
-                best_rank = r
+        cols = [pdf[c].tolist() for c in _INPUT]
+        for rec in zip(*cols):
+            rec = [_clean(v) for v in rec]
+            k = f"{rec[0]}:{rec[1]}"
+            new = rec[2:8] + [None if rec[8] is None else int(rec[8]),
+                              None if rec[9] is None else str(rec[9])]
+            cur = lines.get(k)
+            if cur is None or _rank(new[:4]) > _rank(cur[:4]):
+                if k not in replaced:
+                    replaced[k] = cur
+                lines[k] = new
+    if not replaced:
+        return
+    state.update((json.dumps(lines, separators=(",", ":")),))
     rows = []
-    if best is not old:
-        for part in (_contribution(old, -1), _contribution(best, 1)):
+    for k, old in replaced.items():
+        for part in (_contribution(old, -1), _contribution(lines[k], 1)):
             if part is not None:
                 rows.append(part)
-        state.update(best)
-    yield pd.DataFrame(rows, columns=["order_date", "d_lines", "d_units", "d_units_n",
-                                      "d_revenue", "d_revenue_n"])
+    if rows:
+        yield pd.DataFrame(rows, columns=_OUT_COLUMNS)
 
 
-def line_deltas(lines: DataFrame, keys: list[str]) -> DataFrame:
+def line_deltas(lines: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming deltas per order date from typed order-line events.
 
-    ``lines`` holds ``keys``, the order fields, ``op``, ``order_date``,
-    ``quantity`` and ``line_total``.  Output is append-only.
+    ``lines`` holds ``keys`` (order_id, line_item), the order fields, ``op``,
+    ``order_date``, ``quantity`` and ``line_total``.  Output is append-only.
     """
-    cols = [*keys, *ORDER_FIELDS, "op", "order_date", "quantity",
-            lines["line_total"].cast("string").alias("line_total")]
-    return (lines.select(*cols).groupBy(*keys)
-            .applyInPandasWithState(_line_deltas, DELTAS, LINE_STATE, "append",
+    cols = [F.col(keys[0]).alias("order_id"), F.col(keys[1]).alias("line_item"), *ORDER_FIELDS,
+            "op", "order_date", "quantity", F.col("line_total").cast("string").alias("line_total")]
+    bucket = F.pmod(F.xxhash64(keys[0], keys[1]), F.lit(buckets)).alias("_state_bucket")
+    return (lines.select(bucket, *cols).groupBy("_state_bucket")
+            .applyInPandasWithState(_bucket_deltas, DELTAS, BUCKET_STATE, "append",
                                     GroupStateTimeout.NoTimeout))

@@ -3,7 +3,6 @@
 All records here are made up for the tests.
 """
 
-from pyspark.sql import functions as F
 
 from tests.conftest import envelope, records_df
 from tributary.operators.envelope import change_events, parse_envelope, validate_rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import json as J
 from tributary.plans.common import parsed_feed
-from tributary.plans.specs import CUSTOMER, PRODUCT, RETAIL, SALESORDER, TableSpec
+from tributary.plans.specs import RETAIL, TableSpec
 from tributary.sources.capture import diff_to_changes
 from tributary.sources.capture import snapshot_to_changes
 from tributary.sources.records import table_path

@@ -136,6 +136,25 @@ def approx_distinct_changed_keys_daily(spark: SparkSession, folder: str,
                       F.greatest(F.col("approx_keys"), F.lit(1)).cast("bigint").alias("approx_keys"))
 
 
+# Delay from commit to broker arrival above which a change counts as late.
+LATE_AFTER_MS = 3_600_000
+
+
+def late_arrivals_daily(spark: SparkSession, folder: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Per entity topic and UTC commit day: change records, how many reached
+    the broker more than ``late_after_ms`` after their commit, and the worst
+    delay.  Every record counts, repeats included; the worst delay bounds the
+    watermark a stream needs to drop nothing."""
+    ev = _events(spark, folder)
+    lag = F.unix_millis("timestamp") - F.col("source_ts_ms")
+    return (ev.select("topic", utc_day_of_millis(F.col("source_ts_ms")).alias("day"), lag.alias("lag"))
+            .filter(F.col("day").isNotNull())
+            .groupBy("topic", "day").agg(
+                F.count(F.lit(1)).alias("n_events"),
+                F.count_if(F.col("lag") > F.lit(late_after_ms)).alias("n_late"),
+                F.max("lag").alias("max_lag_ms")))
+
+
 def hot_keys_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k row keys with the most distinct change events, and their share."""
     idents = C.dedup_changes(_events(spark, folder))
@@ -321,3 +340,9 @@ SELECT topic, field, count(*) AS n_events, epoch_ms(min(source_ts_ms)) AS first_
        OR (topic = 'dbserver1.public.salesorder'
            AND field IN ('salesorderid', 'customerid', 'productid', 'orderqty', 'orderdate')) AS read_by_job
 FROM fields GROUP BY topic, field"""
+
+LATE_ARRIVALS_DAILY_SQL = "WITH" + CHANGE_EVENTS_CTE + f"""
+SELECT topic, CAST(epoch_ms(source_ts_ms) AS DATE) AS day, count(*) AS n_events,
+       count(*) FILTER (WHERE epoch_ms("timestamp") - source_ts_ms > {LATE_AFTER_MS}) AS n_late,
+       max(epoch_ms("timestamp") - source_ts_ms) AS max_lag_ms
+FROM events WHERE source_ts_ms IS NOT NULL GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import utc_now
 from tributary.operators.envelope import after, image_rows, typed_fields
-from tributary.operators.star import UNKNOWN, category_of
+from tributary.operators.star import category_of
 from tributary.plans import medallion as M
 from tributary.plans.common import parsed_feed
 from tributary.plans.envelope_sql import (
@@ -176,4 +176,3 @@ SELECT CASE WHEN f.product_id IS NULL OR d.category IS NULL THEN '(unknown)' ELS
        count(*) AS lines, CAST(sum(f.quantity) AS BIGINT) AS units
 FROM fact f LEFT JOIN dim d ON f.product_id = d.productid GROUP BY 1"""
 
-__all__ = ["UNKNOWN"]

@@ -24,7 +24,6 @@ checkpoint, new for a new checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import traceback
 from dataclasses import dataclass, field

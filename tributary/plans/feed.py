@@ -182,8 +182,9 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return agg.filter(F.col("deliveries") >= 2).select(*ident, "deliveries", "first_seen", "last_seen")
 
 
-# Arrival-ordered scans split a key's records into broker-time hours.
-ARRIVAL_BUCKET_MICROS = 3600 * 1000 * 1000
+# Arrival-ordered scans split a key's records into broker-time minutes, so a
+# range holds at most a minute of one key's traffic.
+ARRIVAL_BUCKET_MICROS = 60 * 1000 * 1000
 
 
 def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +194,8 @@ def out_of_order_events(spark: SparkSession, folder: str) -> DataFrame:
     records = ev.dropDuplicates(["topic", "partition", "offset"])
     arrival = ["timestamp", "partition", "offset"]
     key = ["topic", "key_id", "line_item"]
-    hour = F.floor(F.unix_micros("timestamp") / F.lit(ARRIVAL_BUCKET_MICROS))
-    scanned = scan_by_key(records, key, arrival, hour, prior_max="lsn")
+    minute = F.floor(F.unix_micros("timestamp") / F.lit(ARRIVAL_BUCKET_MICROS))
+    scanned = scan_by_key(records, key, arrival, minute, prior_max="lsn")
     flagged = scanned.withColumn("_stale", F.coalesce(F.col("prior_max_lsn") > F.col("lsn"), F.lit(False)))
     per_key = flagged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_stale").cast("long")).alias("stale"),

@@ -98,3 +98,12 @@ def test_silver_gold_same_rows(spark, small):
         silver = M.silver_table(parsed, spec).drop("processed_at")
         gold = M.gold_table(parsed, spec)
         assert sorted(map(tuple, silver.collect()), key=str) == sorted(map(tuple, gold.collect()), key=str)
+
+
+def test_delete_key_is_read_from_before(spark):
+    recs = records_df(spark, [
+        (C, envelope("d", {"customerid": 4}, None), 0, 0, 0),
+        (C, envelope("d", None, {"customerid": 4}), 0, 1, 0),
+    ])
+    got = {r.offset: r.reason for r in validate_rows(parse_envelope(recs)).collect()}
+    assert got == {0: "null_key", 1: None}

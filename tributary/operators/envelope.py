@@ -150,7 +150,8 @@ def _reject_reason(spec: TableSpec) -> Column:
     env = F.col("env")
     op = F.col("op")
     a, b = after(env), before(env)
-    image = F.when(op == "d", F.when(J.is_present(b), b).otherwise(a)).otherwise(a)
+    # Keys and numbers are checked in after, or in before for a delete.
+    image = F.when(op == "d", b).otherwise(a)
     key_bad = _any([J.as_number(J.get(image, J.json_path(k)), "bigint").isNull()
                     for k in spec.key])
     cast_bad = _any([~J.number_fits(J.get(image, J.json_path(src)), typ)

@@ -149,8 +149,7 @@ def reject_reason_sql() -> str:
 
 VALIDATED_CTE = ENVELOPE_CTE + """,
 imaged AS (
-  SELECT *, CASE WHEN op = 'd' AND coalesce(json_type(j, '$.before'), 'NULL') <> 'NULL'
-                 THEN json_extract(j, '$.before') ELSE json_extract(j, '$.after') END AS img_v
+  SELECT *, CASE WHEN op = 'd' THEN json_extract(j, '$.before') ELSE json_extract(j, '$.after') END AS img_v
   FROM parsed
 ),
 validated AS (

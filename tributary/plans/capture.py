@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import json as J
 from tributary.plans.common import parsed_feed
+from tributary.plans.envelope_sql import ENVELOPE_CTE, json_number, json_text
 from tributary.plans.specs import RETAIL, TableSpec
 from tributary.sources.capture import diff_to_changes
 from tributary.sources.capture import snapshot_to_changes
@@ -123,3 +124,30 @@ SELECT 'salesorder', salesorderid, lineitem, count(*),
        count(DISTINCT (salesorderid, orderdate, customerid, lineitem, productid, orderqty, lineitemtotal))
 FROM salesorder_rows WHERE salesorderid IS NOT NULL AND lineitem IS NOT NULL
 GROUP BY salesorderid, lineitem HAVING count(*) >= 2"""
+
+
+def _snapshot_completeness_sql() -> str:
+    sql_types = {"bigint": "BIGINT", "double": "DOUBLE"}
+    ctes, selects = [], []
+    for spec in RETAIL:
+        cols = [c for c, _ in spec.source_columns]
+        typed = ", ".join(
+            (json_text("aft", c) if t == "string" else json_number("aft", c, sql_types[t])) + f" AS {c}"
+            for c, t in spec.source_columns)
+        on = " AND ".join(f"s.{c} IS NOT DISTINCT FROM r.{c}" for c in cols)
+        src = SOURCE_TABLES[spec.table]
+        ctes.append(f"""{spec.table}_src AS (SELECT {", ".join(cols)}, count(*) AS n FROM {src} GROUP BY ALL),
+{spec.table}_rec AS (
+  SELECT {", ".join(cols)}, count(*) AS n FROM (
+    SELECT {typed} FROM snaps WHERE topic = '{spec.topic}')
+  GROUP BY ALL)""")
+        selects.append(f"""SELECT '{spec.table}' AS table_name, (SELECT count(*) FROM {src}) AS source_rows,
+       (SELECT count(*) FROM snaps WHERE topic = '{spec.topic}') AS snapshot_records,
+       CAST(coalesce((SELECT sum(least(s.n, r.n)) FROM {spec.table}_src s JOIN {spec.table}_rec r ON {on}), 0)
+            AS BIGINT) AS matched""")
+    return ("WITH" + ENVELOPE_CTE + """,
+snaps AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM parsed WHERE j IS NOT NULL AND op = 'r'),
+""" + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects))
+
+
+SNAPSHOT_COMPLETENESS_SQL = _snapshot_completeness_sql()

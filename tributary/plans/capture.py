@@ -50,32 +50,53 @@ def diff_capture(spark: SparkSession, folder: str, old_day: dt.date = DIFF_OLD,
     return diff_to_changes(old, new, ["productid"])
 
 
+def _combined_row(specs, value_of) -> tuple[list[str], list]:
+    """Column names and per-topic typed values of a struct that holds the
+    source columns of every table (NULL for the other tables' columns)."""
+    names, cols = [], []
+    for spec in specs:
+        for c, t in spec.source_columns:
+            names.append(f"{spec.table}__{c}")
+            cols.append((spec, c, t))
+    return names, cols
+
+
 def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per source table: its rows, the snapshot records on its topic, and how
-    many rows a snapshot record reproduces exactly (multiset matching)."""
+    many rows a snapshot record reproduces exactly (multiset matching).
+
+    One pass over the feed: snapshot records of all three topics are typed
+    into one combined row (each table's columns, NULL for the others), and
+    the source tables are mapped into the same shape, so one grouped count
+    per side and one join match every table.
+    """
     parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
-    snaps = (parsed.filter(F.col("op") == "r")
+    snaps = (parsed.filter(F.col("topic").isin(*[s.topic for s in RETAIL]) & (F.col("op") == "r"))
              .dropDuplicates(["topic", "partition", "offset"]))
-    parts = []
+    names, cols = _combined_row(RETAIL, None)
+    env = F.col("env")
+    rec_row = F.struct(*[F.when(F.col("topic") == spec.topic,
+                                J.typed(J.get(env, J.json_path("after", c)), t)).alias(n)
+                         for n, (spec, c, t) in zip(names, cols)])
+    records = snaps.select(F.col("topic"), rec_row.alias("row"))
+    sources = None
     for spec in RETAIL:
         src = source_table(spark, folder, spec)
-        cols = [c for c, _ in spec.source_columns]
-        recs = snaps.filter(F.col("topic") == spec.topic)
-        typed = recs.select(*[J.typed(J.get(F.col("env"), J.json_path("after", c)), t).alias(c)
-                              for c, t in spec.source_columns])
-        s_counts = src.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
-        r_counts = typed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-        cond = [s_counts[c].eqNullSafe(r_counts[c]) for c in cols]
-        name = F.lit(spec.table).alias("table_name")
-        matched = s_counts.join(r_counts, cond, "inner").agg(
-            F.sum(F.least("_s", "_r")).alias("matched")).select(name, "matched")
-        n_src = src.agg(F.count(F.lit(1)).alias("source_rows")).select(name, "source_rows")
-        n_rec = recs.agg(F.count(F.lit(1)).alias("snapshot_records")).select(name, "snapshot_records")
-        # Three one-row aggregates joined on the table name.
-        one = n_src.join(n_rec, "table_name").join(matched, "table_name")
-        parts.append(one.select("table_name", "source_rows", "snapshot_records",
-                                F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        row = F.struct(*[(F.col(c) if sp is spec else F.lit(None)).cast(t).alias(n)
+                         for n, (sp, c, t) in zip(names, cols)])
+        part = src.select(F.lit(spec.topic).alias("topic"), row.alias("row"))
+        sources = part if sources is None else sources.unionByName(part)
+    r_counts = records.groupBy("topic", "row").agg(F.count(F.lit(1)).alias("_r"))
+    s_counts = sources.groupBy("topic", "row").agg(F.count(F.lit(1)).alias("_s"))
+    matched = (s_counts.join(r_counts, ["topic", "row"], "inner")
+               .groupBy("topic").agg(F.sum(F.least("_s", "_r")).alias("matched")))
+    n_src = sources.groupBy("topic").agg(F.count(F.lit(1)).alias("source_rows"))
+    n_rec = snaps.groupBy("topic").agg(F.count(F.lit(1)).alias("snapshot_records"))
+    out = n_src.join(n_rec, "topic", "left").join(matched, "topic", "left")
+    table = F.coalesce(*[F.when(F.col("topic") == s.topic, F.lit(s.table)) for s in RETAIL])
+    return out.select(table.alias("table_name"), "source_rows",
+                      F.coalesce("snapshot_records", F.lit(0)).cast("bigint").alias("snapshot_records"),
+                      F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
 
 
 def source_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

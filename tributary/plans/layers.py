@@ -67,17 +67,33 @@ def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that repeat in the append-only Gold dimensions, with how many
-    distinct row versions each holds (a join to them would over-count)."""
-    parsed = parsed_feed(spark, folder, ["topic"])
-    parts = []
-    for spec in (CUSTOMER, PRODUCT):
-        dim = M.gold_table(parsed, spec)
-        key = spec.required("gold")
-        agg = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
-                                   F.count_distinct(F.struct(*dim.columns)).alias("n_versions"))
-        parts.append(agg.filter(F.col("n_rows") >= 2).select(
-            F.lit(spec.gold_table).alias("dim"), F.col(key).alias("key_id"), "n_rows", "n_versions"))
-    return parts[0].unionByName(parts[1])
+    distinct row versions each holds (a join to them would over-count).
+
+    Both dimensions come from one pass: every dimension row is typed into one
+    struct holding the fields of both (NULL for the other dimension), so one
+    aggregation keyed by (topic, key) counts rows and distinct versions.
+    """
+    specs = (CUSTOMER, PRODUCT)
+    parsed = parsed_feed(spark, folder, ["topic"]).filter(
+        F.col("topic").isin(*[s.topic for s in specs]) & F.col("parsed") & F.col("has_after"))
+    names = [f.gold for s in specs for f in s.fields if f.silver and f.gold]
+    fields = []
+    for s in specs:
+        cond = F.col("topic") == s.topic
+        fields += [F.when(cond, c) for c in typed_fields(after(), s, "gold")]
+    rows = parsed.select("topic", F.struct(*fields).alias("row"))
+    rows = rows.select("topic", F.col("row").cast(
+        "struct<" + ", ".join(f"{n}:{t}" for n, t in zip(names, _gold_types(specs))) + ">").alias("row"))
+    key = F.coalesce(*[F.when(F.col("topic") == s.topic, F.col("row." + s.required("gold"))) for s in specs])
+    keyed = rows.select("topic", key.alias("key_id"), "row").filter(F.col("key_id").isNotNull())
+    agg = keyed.groupBy("topic", "key_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                               F.count_distinct("row").alias("n_versions"))
+    dim = F.coalesce(*[F.when(F.col("topic") == s.topic, F.lit(s.gold_table)) for s in specs])
+    return agg.filter(F.col("n_rows") >= 2).select(dim.alias("dim"), "key_id", "n_rows", "n_versions")
+
+
+def _gold_types(specs) -> list[str]:
+    return [f.type for s in specs for f in s.fields if f.silver and f.gold]
 
 
 def star_units_by_category_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,40 @@ def test_many_batches_any_order(spark, odd, tmp_path):
     assert rows(cur.collect()) == rows(state.current_product(spark, odd).collect())
     merged = {r.table_name: r.n_rows for r in S.merge_current_tables(spark, folder, max_files_per_trigger=1).collect()}
     assert merged["salesorder"] == lines.count()
+
+
+def test_replay_without_bounds_equals_stream(spark, odd):
+    from tributary.plans import medallion as M2
+    root, _ = jobs.run_medallion(spark, odd)
+    stream = {(r.layer, r.table_name): r.n_rows for r in table_counts(spark, root).collect()
+              if r.layer != "bronze"}
+    replay = {(r.layer, r.table_name): r.n_rows
+              for r in layers.replay_bronze(spark, odd, start=None, end=None).collect()}
+    assert replay == stream
+    bronze = M2.subscribed_records(spark, odd)
+    rebuilt = dict((t, df) for layer, t, df in M2.replay_bronze(bronze) if layer == "gold")
+    streamed = spark.read.parquet(f"{root}/gold/fact_sales").drop("run_id", "epoch_id")
+    assert rows(rebuilt["fact_sales"].collect()) == rows(streamed.collect())
+
+
+def test_tables_appear_with_their_first_row(spark, odd, tmp_path):
+    """Batch 0 carries only order lines, batch 1 everything else."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{odd}/cdc_records.parquet")
+    is_sales = pc.equal(table["topic"], "dbserver1.public.salesorder")
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    pq.write_table(table.filter(is_sales), folder / "cdc_records-0.parquet")
+    pq.write_table(table.filter(pc.invert(is_sales)), folder / "cdc_records-1.parquet")
+    root, sink = jobs.run_medallion(spark, str(folder), max_files_per_trigger=1)
+    status = {(o[1], o[2], o[3]): o[5] for o in sink.outcomes}
+    assert status[(0, "silver", "salesorder")] == "written"
+    assert status[(0, "silver", "customer")] == "skipped_empty"
+    assert status[(0, "gold", "dim_product")] == "skipped_empty"
+    assert status[(1, "silver", "salesorder")] == "skipped_empty"
+    assert status[(1, "gold", "dim_product")] == "written"
+    epochs = {r.table_name: r.first for r in spark.read.parquet(f"{root}/gold/dim_product")
+              .groupBy().agg(F.min("epoch_id").alias("first")).select(
+                  F.lit("dim_product").alias("table_name"), "first").collect()}
+    assert epochs == {"dim_product": 1}

@@ -116,7 +116,7 @@ def source_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# ----------------------------------------------------------- reference SQL
+# ---------------------------------------- the results restated as DuckDB SQL
 
 DIFF_CAPTURE_SQL = """
 WITH o AS (SELECT DISTINCT productid, productname, category, listprice FROM store_product_extracts

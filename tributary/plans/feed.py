@@ -225,7 +225,7 @@ def transaction_completeness(spark: SparkSession, folder: str) -> DataFrame:
                       got.alias("received"), F.coalesce(got == F.col("expected"), F.lit(False)).alias("complete"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ---------------------------------------- the results restated as DuckDB SQL
 
 ROUTE_TOPIC_SQL = """
 SELECT topic, "partition", "offset", "timestamp", value FROM cdc_records

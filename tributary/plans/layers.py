@@ -130,7 +130,7 @@ def replay_bronze(spark: SparkSession, folder: str, start: dt.datetime | None =
     return M.layer_counts(spark, root, written)
 
 
-# ----------------------------------------------------------- reference SQL
+# ---------------------------------------- the results restated as DuckDB SQL
 
 def _image_rows_sql(topic: str, select: str, key: str) -> str:
     return ("WITH" + ENVELOPE_CTE + f"""

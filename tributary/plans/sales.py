@@ -120,7 +120,7 @@ def order_summary_current(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("line_total").cast(MONEY_SUM).alias("total"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ---------------------------------------- the results restated as DuckDB SQL
 
 STAR_UNITS_BY_CATEGORY_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
 SELECT CASE WHEN l.product_id IS NULL OR p.category IS NULL THEN '(unknown)' ELSE p.category END AS category,

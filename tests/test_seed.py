@@ -75,3 +75,25 @@ def test_names_and_collisions(spark, folder):
     assert not any(r.file == "empty.csv" for r in names)
     coll = {r.table_name: (r.n_files, list(r.files)) for r in jobs.name_collisions(spark, folder).collect()}
     assert coll == {"order_returns": (2, ["order returns.csv", "order_returns.csv"])}
+
+
+def test_scan_round_trips_quoting(spark, tmp_path):
+    import csv
+    import io
+    # made-up product rows: commas, doubled quotes, outer blanks, a line break
+    text = ('ProductID,ProductName,Category,ListPrice\n'
+            '1,"Mug, tall",Kitchen,2.5\n'
+            '2,"Say ""hi""", Padded ,3.25\n'
+            '3,"two\nlines",,4.0\n'
+            '4,plain,Tools,10.1234')
+    d = tmp_path / "rt"
+    d.mkdir()
+    (d / "Product.csv").write_bytes(text.encode())
+    df = jobs.csv_scan(spark, str(d), "Product.csv")
+    got = sorted(df.collect(), key=lambda r: r.productid)
+    out = io.StringIO()
+    w = csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
+    w.writerow(["ProductID", "ProductName", "Category", "ListPrice"])
+    for r in got:
+        w.writerow([r.productid, r.productname, "" if r.category is None else r.category, repr(r.listprice)])
+    assert out.getvalue().rstrip("\n") == text

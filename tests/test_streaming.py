@@ -146,3 +146,18 @@ def test_tables_appear_with_their_first_row(spark, odd, tmp_path):
               .groupBy().agg(F.min("epoch_id").alias("first")).select(
                   F.lit("dim_product").alias("table_name"), "first").collect()}
     assert epochs == {"dim_product": 1}
+
+
+def test_merge_epochs_and_retry(spark, odd, tmp_path):
+    from tributary.operators.envelope import entity_events, parse_envelope
+    from tributary.plans.specs import PRODUCT
+    from tributary.sources.records import read_records
+    recs = read_records(spark, odd, balance=False)
+    ev, keys, values = S._keyed(entity_events(parse_envelope(recs), PRODUCT), PRODUCT)
+    first, second = ev.filter(F.col("offset") % 2 == 0), ev.filter(F.col("offset") % 2 == 1)
+    path = str(tmp_path / "state")
+    S.merge_batch(spark, second, path, keys, values, 0, buckets=8)
+    S.merge_batch(spark, first, path, keys, values, 1, buckets=8)
+    S.merge_batch(spark, first, path, keys, values, 1, buckets=8)  # the retry of epoch 1
+    got = S.read_current(spark, path, keys, values)
+    assert rows(got.collect()) == rows(state.current_product(spark, odd).collect())

@@ -1,6 +1,5 @@
 """Capture from tables: snapshot records round-trip, diffs apply exactly."""
 
-
 from pyspark.sql import functions as F
 
 from tests.conftest import rows

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.envelope import after, change_events, typed_fields
 from tributary.operators.sequence import scan_by_key
 from tributary.plans.specs import TableSpec
 
@@ -168,8 +169,6 @@ def current_states(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> dict[str,
     aggregate, and the tables' plans reuse its shuffle instead of each
     re-reading the feed.
     """
-    from tributary.operators.envelope import change_events, typed_fields, after
-
     topics = tuple(s.topic for s in specs)
     ev = change_events(parsed, topics)
     names = [c for s in specs for c in state_columns(s) if c not in key_columns(s)]

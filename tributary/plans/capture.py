@@ -50,7 +50,7 @@ def diff_capture(spark: SparkSession, folder: str, old_day: dt.date = DIFF_OLD,
     return diff_to_changes(old, new, ["productid"])
 
 
-def _combined_row(specs, value_of) -> tuple[list[str], list]:
+def _combined_row(specs) -> tuple[list[str], list]:
     """Column names and per-topic typed values of a struct that holds the
     source columns of every table (NULL for the other tables' columns)."""
     names, cols = [], []
@@ -73,7 +73,7 @@ def snapshot_completeness(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
     snaps = (parsed.filter(F.col("topic").isin(*[s.topic for s in RETAIL]) & (F.col("op") == "r"))
              .dropDuplicates(["topic", "partition", "offset"]))
-    names, cols = _combined_row(RETAIL, None)
+    names, cols = _combined_row(RETAIL)
     env = F.col("env")
     rec_row = F.struct(*[F.when(F.col("topic") == spec.topic,
                                 J.typed(J.get(env, J.json_path("after", c)), t)).alias(n)

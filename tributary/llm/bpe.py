@@ -199,13 +199,13 @@ class WordEncoder:
         ids, count = self.merge(lower, starts, ends - starts)
         return ids, np.bincount(own, count, len(size)).astype(np.int64)
 
-    def learn(self, words: Words, hashes: np.ndarray) -> None:
-        """Encode the words that are not yet remembered."""
-        at = np.minimum(np.searchsorted(self.seen, hashes), max(len(self.seen) - 1, 0))
-        new = np.flatnonzero(self.seen[at] != hashes) if len(self.seen) else np.arange(len(hashes))
+    def learn(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Encode the words that are not yet remembered; the place of every word in what is."""
+        at = np.searchsorted(self.seen, hashes)
+        new = np.flatnonzero(self.seen[np.minimum(at, len(self.seen) - 1)] != hashes) if len(self.seen) else np.arange(len(hashes))
         fresh, which = np.unique(hashes[new], return_index=True)
         if not len(fresh):
-            return
+            return at
         new = new[which]
         ids, count = self.encode_words(Words(words.data, words.starts[new], words.ends[new], words.first))
         to = np.searchsorted(self.seen, fresh)
@@ -213,6 +213,7 @@ class WordEncoder:
         self.begin = np.insert(self.begin, to, len(self.store) + np.cumsum(count) - count)
         self.count = np.insert(self.count, to, count)
         self.store = np.append(self.store, ids)
+        return at + np.searchsorted(fresh, hashes)
 
     def forget(self) -> None:
         self.seen, self.store = np.zeros(0, np.uint64), np.zeros(0, np.int32)
@@ -227,10 +228,9 @@ class WordEncoder:
             self.forget()
         words = words_of(texts)
         hashes = words.hashes()
-        self.learn(words, hashes)
         if not len(hashes):
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        at = np.searchsorted(self.seen, hashes)
+        at = self.learn(words, hashes)
         count = self.count[at]
         total = np.concatenate([[0], np.cumsum(count)])
         return self.store[np.arange(total[-1]) + np.repeat(self.begin[at] - total[:-1], count)], total[words.first]

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, lengths, packing, quality, secrets, warc
+from tributary.llm import bpe, lengths, near_copies, packing, quality, repeats, secrets, warc
 
 
 def tokenizer_file() -> str:
@@ -70,3 +70,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     stats, failed = F.col("stats"), quality.base_failed(F.col("stats"))
     return out.select("row.doc_id", *(stats[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
                       failed.alias("base_failed"), (~failed & quality.verdict(rules, stats)).alias("kept"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_copies.near_copies(documents(spark, folder))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages that earlier documents have leaves of each document."""
+    out = repeats.remove_repeats(documents(spark, folder))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return out.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tributary.llm.tables import slices, text_rows, written
 from tributary.llm.words import text_bytes
+from tributary.session import new_run_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 NO_ID = 2**63 - 1
 
 
@@ -35,17 +36,27 @@ class Block:
         return pa.Array.from_buffers(pa.large_binary(), len(self.ids), [None, pa.py_buffer(self.at), pa.py_buffer(self.data)])
 
 
-def store_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the documents as blocks: block, ids, sizes, text.  A null id becomes the largest one."""
+def store_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = BLOCK_BYTES) -> DataFrame:
+    """Write the documents as blocks: block, ids, sizes, text.  A null id becomes the largest one.
+
+    The table is bucketed by block, so that answers come to the blocks and the
+    texts are not shuffled.
+    """
+    spark = docs.sparkSession
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BLOCK_BYTES):
+        for part in slices(batches, limit=limit):
             data, at = text_bytes(part.column("text"))
             ids = part.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in (
                 ids.astype("<i8").tobytes(), np.diff(at).astype("<i8").tobytes(), pa.compress(data.tobytes(), "zstd", asbytes=True))], ["ids", "sizes", "text"])
 
     rows = text_rows(docs, id_col, text_col).mapInArrow(run, "ids binary, sizes binary, text binary")
-    return written(rows.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    path = new_run_dir(spark, "blocks")
+    name = "blocks_" + path.rpartition("-")[2]
+    (rows.withColumn("block", F.monotonically_increasing_id()).write.option("path", path)
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
+    return spark.table(name)
 
 
 def load_block(row: dict) -> Block:
@@ -63,11 +74,12 @@ def split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def ask(blocks: DataFrame, question: Callable[[dict], Iterator[tuple[int, bytes]]],
-        answer: Callable[[list[bytes]], list[bytes]], name: str) -> DataFrame:
+        answer: Callable[[list[bytes]], tuple[list[bytes], bytes]], name: str) -> tuple[DataFrame, DataFrame]:
     """Add to each block, as the column ``name``, the answers to its questions by bucket.
 
     ``question`` gives for a block the bucket and content of each message;
-    ``answer`` gets all messages of a bucket and replies to each.
+    ``answer`` gets all messages of a bucket and returns a reply to each, and a
+    note on the bucket as a whole.  The notes are the second result.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,13 +90,15 @@ def ask(blocks: DataFrame, question: Callable[[dict], Iterator[tuple[int, bytes]
                                                   pa.array([m for _, m in sent], pa.binary())], ["block", "bucket", "message"])
 
     def reply(group: pa.Table) -> pa.Table:
-        said = answer(group.column("message").to_pylist())
-        return pa.table([group.column("block"), group.column("bucket"), pa.array(said, pa.binary())], ["block", "bucket", "message"])
+        said, note = answer(group.column("message").to_pylist())
+        bucket = group.column("bucket")[0].as_py()
+        return pa.table([pa.array([*group.column("block").to_pylist(), None], pa.int64()), pa.array([bucket] * (len(said) + 1), pa.int32()),
+                         pa.array([*said, note], pa.binary())], ["block", "bucket", "message"])
 
     schema = "block long, bucket int, message binary"
-    answers = blocks.mapInArrow(send, schema).groupBy("bucket").applyInArrow(reply, schema)
-    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "message")).alias(name))
-    return blocks.join(by_block, "block", "left")
+    answers = written(blocks.mapInArrow(send, schema).groupBy("bucket").applyInArrow(reply, schema), "answers")
+    by_block = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "message")).alias(name))
+    return blocks.join(by_block, "block", "left"), answers.where("block is null").select("message")
 
 
 def heard(row: dict, name: str) -> dict[int, bytes]:

@@ -9,11 +9,13 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, lengths, near_copies, packing, quality, repeats, secrets, warc
+from tributary.llm import bpe, lengths, near_copies, ngram_model, packing, quality, repeats, secrets, warc
 
 
 def tokenizer_file() -> str:
@@ -82,3 +84,13 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     out = repeats.remove_repeats(documents(spark, folder))
     gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return out.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def every_fifth(ids: np.ndarray) -> np.ndarray:
+    """Documents kept from training: those whose id, as text, has a CRC-32 of 1 modulo 5."""
+    return np.array([zlib.crc32(str(i).encode()) % 5 == 1 for i in ids.tolist()], bool)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document under a model trained on four fifths of them."""
+    return ngram_model.score(documents(spark, folder), every_fifth)

@@ -144,7 +144,7 @@ def maximal_repeats(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc: n
     return out
 
 
-def find_repeats(messages: list[bytes]) -> list[bytes]:
+def find_repeats(messages: list[bytes]) -> tuple[list[bytes], bytes]:
     """Tell each block which parts of its snippets other documents have, and the smallest id of these."""
     anchors, sizes, docs, texts, ends = [], [], [], [], [0]
     for message in messages:
@@ -192,15 +192,15 @@ def find_repeats(messages: list[bytes]) -> list[bytes]:
         mine = found[a:b].copy()
         mine["snippet"] -= ends[k]
         out.append(len(mine).to_bytes(8, "little") + pa.compress(mine.tobytes(), "zstd", asbytes=True) if len(mine) else b"")
-    return out
+    return out, b""
 
 
-def shared_anchors(messages: list[bytes]) -> list[bytes]:
+def shared_anchors(messages: list[bytes]) -> tuple[list[bytes], bytes]:
     """For each block, which of its anchors more than one document has."""
     keys = [np.frombuffer(m, "<u8") for m in messages]
     every = np.sort(np.concatenate([k & ~np.uint64(1) for k in keys] + [k[k & np.uint64(1) > 0] & ~np.uint64(1) for k in keys]))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    return [np.packbits(np.isin(k & ~np.uint64(1), twice)).tobytes() for k in keys]
+    return [np.packbits(np.isin(k & ~np.uint64(1), twice)).tobytes() for k in keys], b""
 
 
 def questions(buckets: int) -> tuple[Callable[[dict], Iterator[tuple[int, bytes]]], Callable[[dict], Iterator[tuple[int, bytes]]]]:
@@ -285,5 +285,6 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, id_col: str
                 yield removed(batch.slice(k, 1).to_pylist()[0], buckets, whole_characters)
 
     anchors, snippets = questions(buckets)
-    asked = ask(ask(blocks, anchors, shared_anchors, "shared"), snippets, find_repeats, "repeats")
+    asked, _ = ask(blocks, anchors, shared_anchors, "shared")
+    asked, _ = ask(asked, snippets, find_repeats, "repeats")
     return asked.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")

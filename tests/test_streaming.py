@@ -152,7 +152,7 @@ def test_merge_epochs_and_retry(spark, odd, tmp_path):
     from tributary.operators.envelope import entity_events, parse_envelope
     from tributary.plans.specs import PRODUCT
     from tributary.sources.records import read_records
-    recs = read_records(spark, odd, balance=False)
+    recs = read_records(spark, odd)
     ev, keys, values = S._keyed(entity_events(parse_envelope(recs), PRODUCT), PRODUCT)
     first, second = ev.filter(F.col("offset") % 2 == 0), ev.filter(F.col("offset") % 2 == 1)
     path = str(tmp_path / "state")

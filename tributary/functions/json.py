@@ -21,9 +21,24 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+#: Follows the value in an array, to show that the parser has read all of the text.
+_END = "\u2403 end of value"
+
+
 def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: text behind the value puts the second one out of place.
+    Repeated names in an object need ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def sole_value(pair: Column) -> Column:
+    """The value that ``parse_json_text`` has read; NULL if other text came with it."""
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_json_object_text(text: Column, parsed: Column) -> Column:

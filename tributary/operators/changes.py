@@ -45,18 +45,17 @@ def dedup_changes(events: DataFrame) -> DataFrame:
 
 
 def dedup_events(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Distinct events per key, lsn, op, connector read time (top-level
-    ``ts_ms``) and after-image values, keeping the earliest-committed,
-    lowest-offset copy's order fields.
+    """Distinct events, each at its lowest offset.
 
-    A redelivered event is byte-identical to its first delivery, read time
-    included, so it collapses; two source rows captured by one snapshot share
-    key, lsn and op but were read at different times, so both are kept.
+    A create, update or delete is the same event if key, lsn and op are equal,
+    even if the connector read it twice.  The rows of one snapshot share these
+    three, so they must also agree in read time (top-level ``ts_ms``) and values.
     """
-    ident = [*keys, "lsn", "op", "ts_ms", *values]
-    return (events.groupBy(*ident)
-            .agg(F.min(F.struct("source_ts_ms", "offset", "partition")).alias("_o"))
-            .select(*ident, "_o.source_ts_ms", "_o.offset", "_o.partition"))
+    snapshot = F.col("op") == "r"
+    told = [F.when(snapshot, F.col(c)).alias(f"_{k}") for k, c in enumerate(["ts_ms", *values])]
+    rest = ["offset", "partition", "source_ts_ms", *values]
+    return (events.groupBy(*keys, "lsn", "op", *told).agg(F.min(F.struct(*rest)).alias("_o"))
+            .select(*keys, "lsn", "op", *[F.col("_o." + c).alias(c) for c in rest]))
 
 
 def identities(events: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -120,7 +119,7 @@ def row_history(events: DataFrame, key: str, values: list[str],
                 bucket_width: int = LSN_BUCKET) -> DataFrame:
     """Versions of each row with half-open validity ranges.
 
-    Duplicates are removed first (same key, lsn, op and values).  Each event
+    Copies of an event are removed first.  Each event
     with an after image starts a version, numbered per key in event order;
     the version ends at the key's next event of any kind, a delete included.
     """
@@ -169,8 +168,7 @@ def current_states(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> dict[str,
     aggregate, and the tables' plans reuse its shuffle instead of each
     re-reading the feed.
     """
-    topics = tuple(s.topic for s in specs)
-    ev = change_events(parsed, topics)
+    ev = change_events(parsed, specs)
     names = [c for s in specs for c in state_columns(s) if c not in key_columns(s)]
     typed = ev.select("topic", "key_id", "line_item", *[F.col(c) for c in ORDER], "op",
                       *[F.when(F.col("topic") == s.topic, col) for s in specs

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions import json as J
-from tributary.plans.specs import ENTITY_TOPICS, RETAIL, TableSpec
+from tributary.plans.specs import RETAIL, TableSpec
 
 CHANGE_OPS = ("r", "c", "u", "d")
 IMAGE_OPS = ("r", "c", "u")
@@ -49,7 +49,9 @@ def parse_envelope(records: DataFrame, keep: list[str] | None = None) -> DataFra
     # cannot be pushed below it, so the optimizer never substitutes the parse
     # into each predicate (which would parse a value once per reference).
     # Predicates on record columns such as topic still reach the scan.
-    staged = records.select(*keep, F.inline(F.array(F.struct(text.alias("_text"), raw.alias("_raw")))))
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    staged = records.select(*keep, F.inline(F.array(F.struct(text.alias("_text"), raw.alias("_pair")))))
+    staged = staged.select(*keep, "_text", F.inline(F.array(F.struct(J.sole_value(F.col("_pair")).alias("_raw")))))
     is_obj = J.is_json_object_text(F.col("_text"), F.col("_raw"))
     staged = staged.select(*keep, is_obj.alias("parsed"),
                            F.when(is_obj, F.col("_raw")).alias("env"))
@@ -102,14 +104,14 @@ def key_image() -> Column:
     return F.when(J.is_present(a), a).otherwise(before())
 
 
-def _key_columns(image: Column) -> tuple[Column, Column]:
+def _key_columns(image: Column, specs: tuple[TableSpec, ...]) -> tuple[Column, Column]:
     key_id = None
-    for spec in RETAIL:
+    for spec in specs:
         val = J.as_number(J.get(image, J.json_path(spec.key[0])), "bigint")
         cond = F.col("topic") == spec.topic
         key_id = F.when(cond, val) if key_id is None else key_id.when(cond, val)
     line_item = None
-    for spec in RETAIL:
+    for spec in specs:
         if len(spec.key) > 1:
             val = J.as_number(J.get(image, J.json_path(spec.key[1])), "bigint")
             cond = F.col("topic") == spec.topic
@@ -117,26 +119,26 @@ def _key_columns(image: Column) -> tuple[Column, Column]:
     return key_id, line_item if line_item is not None else F.lit(None).cast("bigint")
 
 
-def change_events(parsed: DataFrame, topics: tuple[str, ...] = ENTITY_TOPICS) -> DataFrame:
-    """Change events on the entity topics, with their row key.
+def change_events(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
+    """Change events on the topics of ``specs``, with their row key.
 
     An event is an envelope whose top-level op is r, c, u or d.  The row key
     is taken from the after image, or from the before image when after is
     null (deletes); events whose key has a NULL part are dropped.  Adds
     ``key_id`` (first key part) and ``line_item`` (second part, or NULL).
     """
-    ev = parsed.filter(F.col("topic").isin(*topics) & F.col("parsed")
+    ev = parsed.filter(F.col("topic").isin(*[s.topic for s in specs]) & F.col("parsed")
                        & F.col("op").isin(*CHANGE_OPS))
-    key_id, line_item = _key_columns(key_image())
+    key_id, line_item = _key_columns(key_image(), specs)
     ev = with_columns_once(ev, key_id.alias("key_id"), line_item.alias("line_item"))
-    needs_line = F.col("topic").isin(*[s.topic for s in RETAIL if len(s.key) > 1])
+    needs_line = F.col("topic").isin(*[s.topic for s in specs if len(s.key) > 1])
     return ev.filter(F.col("key_id").isNotNull() & (~needs_line | F.col("line_item").isNotNull()))
 
 
 def entity_events(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Change events of one table with its non-key state columns typed from
     the after image (NULL for deletes); the key stays in key_id / line_item."""
-    ev = change_events(parsed, (spec.topic,))
+    ev = change_events(parsed, (spec,))
     return ev.select("*", *typed_fields(after(), spec, "state", skip_key=True))
 
 
@@ -152,10 +154,9 @@ def _reject_reason(spec: TableSpec) -> Column:
     a, b = after(env), before(env)
     # Keys and numbers are checked in after, or in before for a delete.
     image = F.when(op == "d", b).otherwise(a)
-    key_bad = _any([J.as_number(J.get(image, J.json_path(k)), "bigint").isNull()
-                    for k in spec.key])
+    key_bad = _any([~J.is_number(J.get(image, J.json_path(k))) for k in spec.key])
     cast_bad = _any([~J.number_fits(J.get(image, J.json_path(src)), typ)
-                     for src, typ in spec.numeric_fields() if src not in spec.key])
+                     for src, typ in spec.numeric_fields()])
     return (F.when(~F.col("parsed"), "bad_json")
             .when(op.isNull() | ~op.isin(*CHANGE_OPS), "bad_envelope")
             .when(op.isin(*IMAGE_OPS) & ~J.is_object(a), "missing_image")
@@ -170,7 +171,7 @@ def reject_reason(specs: tuple[TableSpec, ...] = RETAIL) -> Column:
     bad_json (empty, not UTF-8 or not a JSON object), bad_envelope (op absent
     or not r/c/u/d), missing_image (no after object for r/c/u, no image at
     all for d), null_key (a key field absent, null or not a number), bad_cast
-    (another numeric field not a number of its type).
+    (another numeric field not a number, or any number outside its type).
     """
     expr = None
     for spec in specs:

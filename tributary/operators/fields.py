@@ -22,23 +22,29 @@ FIELD_PAIRS = T.ArrayType(T.StructType([
 ]))
 
 
+class _Number(str):
+    """A number as it was written."""
+
+
+def _json(v):
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
 def _value_text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return v if v is None or isinstance(v, str) else _json(v)
 
 
 def _pairs(text: str | None, image: str):
     if text is None:
         return None
     try:
-        doc = json.loads(text, parse_float=str, parse_int=str, parse_constant=str)
+        doc = json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
     except ValueError:
         return None
     img = doc.get(image) if isinstance(doc, dict) else None

@@ -104,6 +104,8 @@ current_salesorder AS (
 def distinct_versions_cte(topic: str, values: dict[str, str], read_time: bool = True) -> str:
     cols = ", ".join(f"{expr} AS {name}" for name, expr in values.items())
     names = ", ".join(values)
+    order = ('off := "offset", part := "partition", ts := source_ts_ms' if read_time
+             else 'ts := source_ts_ms, off := "offset", part := "partition"')
     return CHANGE_EVENTS_CTE + f""",
 typed AS (
   SELECT key_id, lsn, op, has_after, source_ts_ms, "offset", "partition", {cols},
@@ -111,13 +113,12 @@ typed AS (
   FROM events WHERE topic = '{topic}'
 ),
 dedup AS (
-  SELECT key_id, lsn, op, {"has_after, read_ts, " + names + "," if read_time else ""}
-         {"min" if read_time else "max"}(struct_pack(ts := source_ts_ms, off := "offset", part := "partition"
-                           {"" if read_time else ", has_after := has_after, " + ", ".join(f"{n} := {n}" for n in values)})) AS o
+  SELECT key_id, lsn, op, {f"CASE WHEN op = 'r' THEN struct_pack(read_ts, has_after, {names}) END AS same," if read_time else ""}
+         {"min" if read_time else "max"}(struct_pack({order}, has_after := has_after, {", ".join(f"{n} := {n}" for n in values)})) AS o
   FROM typed GROUP BY ALL
 ),
 seq AS (
-  SELECT key_id, lsn, op, {"has_after, " + names if read_time else "o.has_after AS has_after, " + ", ".join(f"o.{n} AS {n}" for n in values)},
+  SELECT key_id, lsn, op, o.has_after AS has_after, {", ".join(f"o.{n} AS {n}" for n in values)},
          o.ts AS source_ts_ms, o.off AS "offset", o.part AS "partition"
   FROM dedup
 )"""
@@ -128,11 +129,9 @@ def reject_reason_sql() -> str:
     from tributary.plans.specs import RETAIL
     parts = []
     for spec in RETAIL:
-        key_bad = " OR ".join(f"{json_number('img_v', k, 'BIGINT')} IS NULL" for k in spec.key)
+        key_bad = " OR ".join(f"coalesce(json_type(img_v, '$.\"{k}\"'), 'NULL') NOT IN {_NUMBER_TYPES}" for k in spec.key)
         casts = []
         for src, typ in spec.numeric_fields():
-            if src in spec.key:
-                continue
             sql_type = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE"}.get(typ, typ.upper())
             casts.append(f"({json_present('img_v', src)} AND {json_number('img_v', src, sql_type)} IS NULL)")
         cast_bad = " OR ".join(casts) if casts else "FALSE"

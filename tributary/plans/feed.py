@@ -9,7 +9,7 @@ from tributary.functions import json as J
 from tributary.functions.time import utc_day, utc_day_of_millis
 from tributary.operators import changes as C
 from tributary.operators.envelope import (
-    change_events, parse_envelope, record_outcome, validate_rows as _validate)
+    after, change_events, parse_envelope, record_outcome, typed_fields, validate_rows as _validate)
 from tributary.operators.fields import after_field_pairs
 from tributary.operators.sequence import scan_by_key
 from tributary.plans.common import parsed_feed, write_table
@@ -52,9 +52,22 @@ def after_image(spark: SparkSession, folder: str, topic: str = PRODUCT.topic) ->
 
 
 def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Entity-topic records (tombstones aside) with their reject reason (NULL = valid)."""
-    parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
-    return _validate(parsed).select("topic", "partition", "offset", "reason")
+    """Route entity-topic records: valid ones to the Silver tables, rejects to quarantine.
+
+    The feed is parsed once into a staged table, from which both outputs are
+    written.  Returns each record (tombstones aside) with its reject reason,
+    NULL where it is valid.
+    """
+    parsed = parsed_feed(spark, folder, ["topic", "partition", "offset", "timestamp"])
+    valid = F.col("reason").isNull() & F.col("has_after")
+    images = [F.when(valid & (F.col("topic") == s.topic), F.struct(*typed_fields(after(), s, "silver"))).alias(s.table) for s in RETAIL]
+    text = F.when(F.col("reason").isNotNull(), F.make_valid_utf8(J.value_text(F.col("value")))).alias("value_text")
+    staged = write_table(spark, _validate(parsed).select("topic", "partition", "offset", "timestamp", "reason", text, *images), "validated")
+    for s in RETAIL:
+        write_table(spark, staged.where(F.col(s.table).isNotNull()).select(f"{s.table}.*"), f"valid_{s.silver_table}")
+    write_table(spark, staged.where(F.col("reason").isNotNull())
+                .select("topic", "partition", "offset", "timestamp", "reason", "value_text"), "quarantine")
+    return staged.select("topic", "partition", "offset", "reason")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -143,12 +156,12 @@ LATE_AFTER_MS = 3_600_000
 def late_arrivals_daily(spark: SparkSession, folder: str, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Per entity topic and UTC commit day: change records, how many reached
     the broker more than ``late_after_ms`` after their commit, and the worst
-    delay.  Every record counts, repeats included; the worst delay bounds the
+    delay.  Every record counts, repeats included, and those without a commit
+    time are counted under a NULL day; the worst delay bounds the
     watermark a stream needs to drop nothing."""
     ev = _events(spark, folder)
     lag = F.unix_millis("timestamp") - F.col("source_ts_ms")
     return (ev.select("topic", utc_day_of_millis(F.col("source_ts_ms")).alias("day"), lag.alias("lag"))
-            .filter(F.col("day").isNotNull())
             .groupBy("topic", "day").agg(
                 F.count(F.lit(1)).alias("n_events"),
                 F.count_if(F.col("lag") > F.lit(late_after_ms)).alias("n_late"),
@@ -346,4 +359,4 @@ LATE_ARRIVALS_DAILY_SQL = "WITH" + CHANGE_EVENTS_CTE + f"""
 SELECT topic, CAST(epoch_ms(source_ts_ms) AS DATE) AS day, count(*) AS n_events,
        count(*) FILTER (WHERE epoch_ms("timestamp") - source_ts_ms > {LATE_AFTER_MS}) AS n_late,
        max(epoch_ms("timestamp") - source_ts_ms) AS max_lag_ms
-FROM events WHERE source_ts_ms IS NOT NULL GROUP BY 1, 2"""
+FROM events GROUP BY 1, 2"""

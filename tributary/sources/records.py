@@ -29,27 +29,18 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_records(spark: SparkSession, folder: str, table: str = RECORDS_TABLE,
-                 balance: bool = True) -> DataFrame:
-    """Batch read of a recorded feed, columns in the broker schema's order.
-
-    Parsing envelopes is the costly step, and it runs in the scan's tasks.  A
-    feed stored in fewer splits than the session has cores (one large row
-    group, say) is spread over the cores first; a large feed already has far
-    more splits than cores and is left as it is, with no extra shuffle.
-    """
+def read_records(spark: SparkSession, folder: str, table: str = RECORDS_TABLE) -> DataFrame:
+    """Batch read of a recorded feed, columns in the broker schema's order."""
     df = spark.read.parquet(table_path(folder, table))
-    df = df.select(*[F.col(c).cast(RECORD_SCHEMA[c].dataType) for c in RECORD_COLUMNS])
-    return spread(df) if balance else df
+    return df.select(*[F.col(c).cast(RECORD_SCHEMA[c].dataType) for c in RECORD_COLUMNS])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when ``df`` has fewer splits than
-    cores (a small feed, or a micro-batch from few broker partitions)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def broker_options(servers: str, pattern: str, max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of a broker stream that reads every matching topic from its first record."""
+    options = {"kafka.bootstrap.servers": servers, "subscribePattern": pattern, "startingOffsets": "earliest"}
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def read_record_stream(spark: SparkSession, folder: str, table: str = RECORDS_TABLE, *,
@@ -57,17 +48,17 @@ def read_record_stream(spark: SparkSession, folder: str, table: str = RECORDS_TA
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the feed.
 
-    With ``fmt="kafka"`` the options are passed to the broker source (for
-    example ``kafka.bootstrap.servers``, ``subscribePattern``,
-    ``startingOffsets=earliest`` and ``maxOffsetsPerTrigger``).  Otherwise
-    ``folder`` is a landing folder whose files named ``{table}*.parquet``
-    are read as they arrive, oldest first.
+    With ``fmt="kafka"`` the options are those of ``broker_options``.
+    Otherwise ``folder`` is a landing folder whose files named
+    ``{table}.parquet`` or ``{table}-<part>.parquet`` are read as they
+    arrive, oldest first, whatever their age.
     """
     options = dict(options or {})
     if fmt == "kafka":
         return spark.readStream.format("kafka").options(**options).load()
     reader = (spark.readStream.schema(RECORD_SCHEMA).format(fmt)
-              .option("pathGlobFilter", f"{table}*.{fmt}")
+              .option("pathGlobFilter", f"{table}{{,-*}}.{fmt}")
+              .option("maxFileAge", "36500d")
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -188,8 +188,8 @@ def load_seed_folder(spark: SparkSession, folder: str, target_root: str, *,
     for t, f in owner.items():
         df = read_seed_csv(spark, readable_path(spark, f, scratch))
         if not df.columns:
-            out.append((t, f.name, 0))
-            continue
+            # A table needs a column; an empty file leaves one without rows.
+            df = spark.createDataFrame([], "value string")
         if jdbc_url:
             df.write.jdbc(jdbc_url, t, mode="overwrite", properties=jdbc_properties or {})
             n = spark.read.jdbc(jdbc_url, t, properties=jdbc_properties or {}).count()

@@ -38,7 +38,7 @@ from tributary.operators.envelope import after, parse_envelope, typed_fields
 from tributary.plans.medallion import BRONZE_TABLE, layer_counts
 from tributary.plans.specs import RETAIL, SUBSCRIPTION, TableSpec
 from tributary.sources import lake
-from tributary.sources.records import RECORD_COLUMNS, spread, subscribe
+from tributary.sources.records import RECORD_COLUMNS, subscribe
 
 METRICS_SCHEMA = ("run_id string, epoch_id bigint, layer string, table_name string, "
                   "n_rows bigint, status string, error string, processed_at timestamp")
@@ -48,6 +48,10 @@ class BatchFailed(RuntimeError):
     """Raised after all sinks of a micro-batch were tried and some failed."""
 
 
+def error_text(exc: Exception) -> str:
+    return "".join(traceback.format_exception_only(exc)).strip()
+
+
 def stream_run_id(spark: SparkSession, checkpoint: str) -> str:
     """The stream's persistent id, read from its checkpoint metadata."""
     jvm = spark.sparkContext._jvm
@@ -104,13 +108,17 @@ class MedallionSink:
         if self.run_id is None:
             self.run_id = stream_run_id(spark, self.checkpoint)
         processed_at = utc_now()
-        raw = spread(batch.select(*RECORD_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = batch.select(*RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         typed = None
         rows = []
         failed: list[str] = []
         try:
-            # Bronze first; any failure propagates and fails the batch.
-            self._write(raw, "bronze", BRONZE_TABLE, epoch_id)
+            # Bronze first; a failure is recorded and fails the batch.
+            try:
+                self._write(raw, "bronze", BRONZE_TABLE, epoch_id)
+            except Exception as exc:
+                rows.append(("bronze", BRONZE_TABLE, 0, "failed", error_text(exc)))
+                raise
             typed = typed_batch(raw, self.specs).persist(StorageLevel.MEMORY_AND_DISK)
             counts = typed.agg(F.count(F.lit(1)).alias("bronze"),
                                *[F.count(s.table).alias(s.table) for s in self.specs]).first()
@@ -133,7 +141,7 @@ class MedallionSink:
                     except Exception as exc:  # recorded, then raised below
                         failed.append(f"{layer}/{table}")
                         rows.append((layer, table, 0, "failed",
-                                     "".join(traceback.format_exception_only(exc)).strip()[:2000]))
+                                     error_text(exc)))
         finally:
             if typed is not None:
                 typed.unpersist()

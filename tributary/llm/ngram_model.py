@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tributary.llm.blocks import NO_ID, ask, heard, load_block, split, store_blocks
-from tributary.llm.words import mixed, words_of
+from tributary.llm.words import mixed, stirred, words_of
 
 #: Counts above this are trusted as they are.
 RELIABLE = 5
 #: Pairs are kept among words that training has seen so often; rarer words are scored singly.
 LEAST_COUNT = 5
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 START, END = mixed(np.array([1, 2]) + 2**40)
 PAIR_KEY = np.uint64(2**48 - 1)
 
@@ -146,7 +146,7 @@ class Tokens:
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The tokens that the pair table covers; different pairs, their counts in the block, and each token's pair."""
         common = np.flatnonzero((self.count >= LEAST_COUNT) & (self.context_count >= LEAST_COUNT))
-        key = mixed(self.context[common] * np.uint64(0x9E3779B97F4A7C15) + self.word[common]) & PAIR_KEY
+        key = stirred(self.context[common] * np.uint64(0x9E3779B97F4A7C15) + self.word[common]) & PAIR_KEY
         one, which = np.unique(key, return_inverse=True)
         return common, one, np.bincount(which, self.trains[common], len(one)).astype("<u4"), which
 

@@ -65,7 +65,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     out = out.select("row", "counts", F.sort_array(F.transform(twice, place)).alias("at"))
     repeated = F.aggregate("at", F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
                            lambda acc, at: F.struct(at.alias("last"), (acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n")), lambda acc: acc["n"])
-    return out.select("row", F.struct("counts.*", repeated.alias("n_repeat_words")).alias("stats"))
+    # Filters on the counts stay above this generator; pushed below it, each would count anew.
+    return out.select(F.inline(F.array(F.struct("row", F.struct("counts.*", repeated.alias("n_repeat_words")).alias("stats")))))
 
 
 def covers(rule: Rule, example: dict[str, float]) -> bool:

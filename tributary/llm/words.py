@@ -27,6 +27,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def stirred(x: np.ndarray) -> np.ndarray:
+    """The same in place and with fewer steps, for sums of products that are already well spread."""
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
+
+
 BYTE_VALUE = mixed(np.arange(256))
 
 
@@ -67,7 +75,7 @@ class Words:
         where = np.arange(total[-1]) - np.repeat(total - size, size)
         value = BYTE_VALUE[self.data[where + np.repeat(self.starts, size)]]
         value *= weights(int(size.max()))[where]
-        return mixed(np.add.reduceat(value, total - size))
+        return stirred(np.add.reduceat(value, total - size))
 
     def text_of(self) -> np.ndarray:
         """The number of the text that each word stands in."""
@@ -104,7 +112,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     for k in range(size):
         there = at + k < end
         out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(there, hashes[np.minimum(at + k, len(hashes) - 1)], np.uint64(k)) if len(at) else out
-    return mixed(out), begin
+    return stirred(out), begin
 
 
 def windows(data: np.ndarray, size: int) -> np.ndarray:
@@ -114,13 +122,16 @@ def windows(data: np.ndarray, size: int) -> np.ndarray:
     while True:
         if size & width:
             if total is None:
-                total = part
+                total = part.copy()
             else:
                 n = len(data) - done - width + 1
-                total = total[:n] * np.uint64(factor) + part[done:done + n] if n > 0 else total[:0]
+                total = total[:max(n, 0)] * np.uint64(factor)
+                total += part[done:done + len(total)]
             done += width
         if done == size:
-            return mixed(total)
+            return stirred(total)
         n = max(len(part) - width, 0)
-        part = part[:n] * np.uint64(factor) + part[width:width + n]
+        doubled = part[:n] * np.uint64(factor)
+        doubled += part[width:width + n]
+        part = doubled
         width, factor = 2 * width, factor * factor % 2**64

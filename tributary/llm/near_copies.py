@@ -7,8 +7,9 @@ the sense of edit distance share such pairs.  Documents that do are compared
 by aligning their words within a band around the diagonal.
 
 Equal texts are put together first.  Within a group of candidates every text is
-then compared with the group's first one only, and afterwards texts of
-different classes with each other, so a large group needs few comparisons.
+then compared with one leader only.  Groups that still hold several classes get
+further leaders; once such a group is small, all its classes are compared.  The
+number of comparisons thus grows with the members of a group, not their square.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tributary.llm.words import mixed, shingles, words_of
 
 SHINGLE_WORDS = 5
 SKETCHES = 16
+#: In groups of at most so many texts, those of different classes are all compared.
+SMALL_GROUP = 32
 FACTORS = mixed(np.arange(1000, 1000 + SKETCHES)) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -123,8 +126,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             keep = [alike(x, y, similarity) for x, y in zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # Only texts of some pair are moved.
+    pairs = written(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = written(texts.join(ids, "doc_id", "left_semi"), "compared")
     left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return written(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -149,13 +156,44 @@ def components(edges: DataFrame) -> DataFrame:
         edges = written(least(least(edges.union(edges.select("b", "a")), True), False), "edges")
 
 
+def link_groups(members: DataFrame, texts: DataFrame, links: DataFrame | None, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Link the texts that share a group (group, doc_id): all links (a, b), and what is left of the members.
+
+    Each round compares the members of a group that are not in the class of its
+    leader with that leader, another one each time.  Small groups are compared
+    in full after the first round and then done.  When a round finds nothing
+    more, the members of larger groups with several classes are left.
+    """
+    turn = 0
+    while True:
+        if links is None:
+            labelled = members.withColumn("class_id", F.col("doc_id"))
+        else:
+            labelled = members.join(components(links), "doc_id", "left").select("group", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+        chance = F.xxhash64("doc_id", F.lit(turn))
+        groups = labelled.groupBy("group").agg(F.min_by("doc_id", chance).alias("leader"), F.min_by("class_id", chance).alias("leader_class"), F.count("*").alias("n"),
+                                               F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
+        mixed_groups = written(labelled.join(groups.drop("least", "most"), "group"), "candidates")
+        small = F.col("n") <= (SMALL_GROUP if links is not None else 0)
+        led = mixed_groups.where(~small & (F.col("class_id") != F.col("leader_class"))).select("leader", "doc_id")
+        x, y = (mixed_groups.where(small).select("group", F.col("doc_id").alias(a), F.col("class_id").alias(f"class_{a}")) for a in "ab")
+        pairs = led.toDF("a", "b").union(x.join(y, "group").where("a < b and class_a <> class_b").select("a", "b"))
+        found = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, similarity)
+        members = mixed_groups.where(~small).select("group", "doc_id")
+        nothing, turn = found.isEmpty(), turn + 1
+        links = found if links is None else links.union(found)
+        if nothing:
+            return links, members
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of near copies: doc_id, class_id (the smallest id of the class), copies (documents with an equal text).
 
     Two texts are linked if they share a sketch value and their words align
-    with at least the given similarity; classes are what links connect.
-    Equal texts are always in one class, null ones with the empty ones.  Ids
-    should be unique; each row gets its result.
+    with at least the given similarity; classes are what links connect.  In
+    groups that stay large and hold several classes, texts are grouped anew by
+    two shared sketch values.  Equal texts are always in one class, null ones
+    with the empty ones.  Ids should be unique; each row gets its result.
     """
     docs = text_rows(docs, id_col, text_col)
 
@@ -168,23 +206,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
                        .mapInArrow(run, "doc_id long, digest binary, sketch array<long>"), "sketches")
     one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "sketch")).alias("first"), F.count("*").alias("copies"))
                   .select("digest", "copies", "first.*"), "texts")
-    shared = one.select("doc_id", F.posexplode("sketch").alias("band", "value"))
-    groups = shared.groupBy("band", "value").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = written(shared.join(groups, ["band", "value"]).select("band", "value", "doc_id", "leader"), "candidates")
-    pairs = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    edges = written(confirmed(pairs, docs, similarity), "links")
-    classes = components(edges)
-    # A text may be like another one of its group and not like the first.  Such pairs lie between classes.
-    labelled = members.join(classes, "doc_id", "left").select("band", "value", "doc_id", "leader", F.coalesce("class_id", "doc_id").alias("class_id"))
-    mixed_groups = labelled.groupBy("band", "value").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).where("x <> y").select("band", "value")
-    rest = labelled.join(mixed_groups, ["band", "value"]).join(one.select("doc_id", "sketch"), "doc_id")
-    x, y = (rest.select("band", "value", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "leader", "class_id", "sketch"))) for s in "xy")
-    common = F.size(F.filter(F.zip_with("sketch_x", "sketch_y", lambda p, q: p == q), lambda same: same))
-    more = (x.join(y, ["band", "value"]).where((F.col("doc_id_x") < F.col("doc_id_y")) & (F.col("class_id_x") != F.col("class_id_y"))
-                                               & (F.col("doc_id_x") != F.col("leader_x")) & (common >= 2))
-            .select(F.col("doc_id_x").alias("a"), F.col("doc_id_y").alias("b")).distinct())
-    more = written(confirmed(more, docs, similarity), "links")
-    if not more.isEmpty():
-        classes = components(edges.union(more))
-    named = one.join(classes, "doc_id", "left").select("digest", "copies", F.coalesce("class_id", "doc_id").alias("class_id"))
+    values = one.select("doc_id", F.posexplode("sketch").alias("band", "value"))
+    links, rest = link_groups(values.select(F.xxhash64("band", "value").alias("group"), "doc_id"), docs, None, similarity)
+    if not rest.isEmpty():
+        left = values.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")
+        other = F.explode(F.slice("sketch", F.col("band") + 2, SKETCHES))
+        both = left.join(one.select("doc_id", "sketch"), "doc_id").select("doc_id", "band", "value", other.alias("other"))
+        links, _ = link_groups(both.select(F.xxhash64("band", "value", "other").alias("group"), "doc_id"), docs, links, similarity)
+    named = one.join(components(links), "doc_id", "left").select("digest", "copies", F.coalesce("class_id", "doc_id").alias("class_id"))
     return sketched.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "copies")

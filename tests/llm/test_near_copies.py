@@ -61,13 +61,12 @@ def test_a_large_group_without_a_common_centre_is_one_class(spark):
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
     notice, base = [word() for _ in range(60)], [word() for _ in range(200)]
 
-    def edited():
-        at = rng.randrange(170)
-        return base[:at] + [word() for _ in range(30)] + base[at + 30:]
+    def edited(at, size):
+        return " ".join(base[:at] + [word() for _ in range(size)] + base[at + size:])
 
-    copies = [" ".join(edited()) for _ in range(60)]
+    copies = [edited(0, 30)] + [edited(rng.randrange(185), 15) for _ in range(60)]
     others = [" ".join(notice + [word() for _ in range(100)]) for _ in range(50)]
     assert not all(alike(copies[0], x, 0.8) for x in copies)
     docs = spark.createDataFrame(list(enumerate(copies + others)), "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()}
-    assert got == {i: 0 if i < 60 else i for i in range(110)}
+    assert got == {i: 0 if i < 61 else i for i in range(111)}

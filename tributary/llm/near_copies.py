@@ -7,9 +7,10 @@ the sense of edit distance share such pairs.  Documents that do are compared
 by aligning their words within a band around the diagonal.
 
 Equal texts are put together first.  Within a group of candidates every text is
-then compared with one leader only.  Groups that still hold several classes get
-further leaders; once such a group is small, all its classes are compared.  The
-number of comparisons thus grows with the members of a group, not their square.
+then compared with a few leaders only.  Where a group still holds several
+classes, these are compared in full if the group is small; a larger one is first
+split by a second shared value.  The number of comparisons thus grows with the
+members of a group, not their square.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from tributary.llm.words import mixed, shingles, words_of
 SHINGLE_WORDS = 5
 SKETCHES = 16
 #: In groups of at most so many texts, those of different classes are all compared.
-SMALL_GROUP = 32
+SMALL_GROUP = 100
+#: A text that shares several values with the same others is compared with up to so many leaders.
+LEADERS = 4
 FACTORS = mixed(np.arange(1000, 1000 + SKETCHES)) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -156,43 +159,33 @@ def components(edges: DataFrame) -> DataFrame:
         edges = written(least(least(edges.union(edges.select("b", "a")), True), False), "edges")
 
 
-def link_groups(members: DataFrame, texts: DataFrame, links: DataFrame | None, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Link the texts that share a group (group, doc_id): all links (a, b), and what is left of the members.
+def with_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Add leader, leader_class and n (texts) to the members (group, doc_id, class_id) of groups with several classes."""
+    chance = F.xxhash64("doc_id", F.pmod("group", F.lit(LEADERS)), F.lit(turn))
+    groups = members.groupBy("group").agg(F.min_by("doc_id", chance).alias("leader"), F.min_by("class_id", chance).alias("leader_class"),
+                                          F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    return written(members.join(groups.where("least <> most").drop("least", "most"), "group"), "candidates")
 
-    Each round compares the members of a group that are not in the class of its
-    leader with that leader, another one each time.  Small groups are compared
-    in full after the first round and then done.  When a round finds nothing
-    more, the members of larger groups with several classes are left.
-    """
-    turn = 0
-    while True:
-        if links is None:
-            labelled = members.withColumn("class_id", F.col("doc_id"))
-        else:
-            labelled = members.join(components(links), "doc_id", "left").select("group", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-        chance = F.xxhash64("doc_id", F.lit(turn))
-        groups = labelled.groupBy("group").agg(F.min_by("doc_id", chance).alias("leader"), F.min_by("class_id", chance).alias("leader_class"), F.count("*").alias("n"),
-                                               F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
-        mixed_groups = written(labelled.join(groups.drop("least", "most"), "group"), "candidates")
-        small = F.col("n") <= (SMALL_GROUP if links is not None else 0)
-        led = mixed_groups.where(~small & (F.col("class_id") != F.col("leader_class"))).select("leader", "doc_id")
-        x, y = (mixed_groups.where(small).select("group", F.col("doc_id").alias(a), F.col("class_id").alias(f"class_{a}")) for a in "ab")
-        pairs = led.toDF("a", "b").union(x.join(y, "group").where("a < b and class_a <> class_b").select("a", "b"))
-        found = confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, similarity)
-        members = mixed_groups.where(~small).select("group", "doc_id")
-        nothing, turn = found.isEmpty(), turn + 1
-        links = found if links is None else links.union(found)
-        if nothing:
-            return links, members
+
+def led(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member and its leader, if their classes differ."""
+    return members.where("class_id <> leader_class").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+
+
+def small_groups(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) between classes of groups with at most SMALL_GROUP texts."""
+    x, y = (members.where(F.col("n") <= SMALL_GROUP).select("group", F.col("doc_id").alias(c), F.col("class_id").alias(f"class_{c}")) for c in "ab")
+    return x.join(y, "group").where("a < b and class_a <> class_b").select("a", "b")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of near copies: doc_id, class_id (the smallest id of the class), copies (documents with an equal text).
 
     Two texts are linked if they share a sketch value and their words align
-    with at least the given similarity; classes are what links connect.  In
-    groups that stay large and hold several classes, texts are grouped anew by
-    two shared sketch values.  Equal texts are always in one class, null ones
+    with at least the given similarity; classes are what links connect.  Among
+    more than SMALL_GROUP texts that all share two values, only leaders are
+    compared with the others, so a text that is like a few of them and like no
+    leader stays apart.  Equal texts are always in one class, null ones
     with the empty ones.  Ids should be unique; each row gets its result.
     """
     docs = text_rows(docs, id_col, text_col)
@@ -207,11 +200,24 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "sketch")).alias("first"), F.count("*").alias("copies"))
                   .select("digest", "copies", "first.*"), "texts")
     values = one.select("doc_id", F.posexplode("sketch").alias("band", "value"))
-    links, rest = link_groups(values.select(F.xxhash64("band", "value").alias("group"), "doc_id"), docs, None, similarity)
-    if not rest.isEmpty():
-        left = values.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")
-        other = F.explode(F.slice("sketch", F.col("band") + 2, SKETCHES))
-        both = left.join(one.select("doc_id", "sketch"), "doc_id").select("doc_id", "band", "value", other.alias("other"))
-        links, _ = link_groups(both.select(F.xxhash64("band", "value", "other").alias("group"), "doc_id"), docs, links, similarity)
-    named = one.join(components(links), "doc_id", "left").select("digest", "copies", F.coalesce("class_id", "doc_id").alias("class_id"))
+    members = values.select(F.xxhash64("band", "value").alias("group"), "doc_id")
+    links = confirmed(led(with_leaders(members.withColumn("class_id", F.col("doc_id")), 0)).distinct(), docs, similarity)
+    classes = written(components(links), "classes")
+    known = F.coalesce("class_id", "doc_id").alias("class_id")
+    mixed_groups = with_leaders(members.join(classes, "doc_id", "left").select("group", "doc_id", known), 1)
+    large = mixed_groups.where(F.col("n") > SMALL_GROUP).select("doc_id", "class_id").distinct()
+    other = F.explode(F.slice("sketch", F.col("band") + 2, SKETCHES)).alias("other")
+    both = large.join(one.select("doc_id", F.col("sketch"), F.posexplode("sketch").alias("band", "value")), "doc_id").select("doc_id", "class_id", "band", "value", other)
+    finer = with_leaders(both.select(F.xxhash64("band", "value", "other").alias("group"), "doc_id", "class_id"), 2)
+    pairs = small_groups(mixed_groups).union(small_groups(finer)).union(led(finer.where(F.col("n") > SMALL_GROUP)))
+    more = confirmed(pairs.distinct(), docs, similarity)
+    if not more.isEmpty():
+        # Links between classes join these as wholes.
+        ends = more
+        for c in "ab":
+            ends = ends.join(classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"class_{c}")), c, "left")
+        joined = components(ends.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))).toDF("class_id", "whole")
+        classes = (classes.join(joined, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id"))
+                   .union(joined.join(classes, joined["class_id"] == classes["doc_id"], "left_anti")))
+    named = one.join(classes, "doc_id", "left").select("digest", "copies", known)
     return sketched.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "copies")

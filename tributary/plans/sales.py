@@ -120,8 +120,45 @@ def order_summary_current(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("line_total").cast(MONEY_SUM).alias("total"))
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance.
+
+    A product counts once per order.  Pairs are formed within an order, so
+    their number follows the sizes of single orders, not a product's sales.
+    """
+    items = lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    a, b = (items.withColumnRenamed("product_id", f"product_{s}") for s in "ab")
+    pairs = (a.join(b, "order_id").filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    for s in "ab":
+        pairs = pairs.join(sold.toDF(f"product_{s}", f"orders_{s}"), f"product_{s}")
+    # A one-row total, joined on a constant key.
+    total = items.agg(F.count_distinct("order_id").alias("_total")).withColumn("_one", F.lit(1))
+    lift = F.col("orders").cast("double") * F.col("_total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
+        "product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that occur in the same current orders; reads order lines only."""
+    parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
+    return bought_together(C.current_states(parsed, (SALESORDER,))["salesorder"])
+
+
 # ---------------------------------------- the results restated as DuckDB SQL
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """,
+items AS (SELECT DISTINCT order_id, product_id FROM current_salesorder WHERE product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+)
+SELECT product_a, product_b, orders, x.n AS orders_a, y.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM items) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN sold x ON x.product_id = product_a JOIN sold y ON y.product_id = product_b"""
+
 STAR_UNITS_BY_CATEGORY_CURRENT_SQL = "WITH" + CURRENT_CUSTOMER_CTE + """
 SELECT CASE WHEN l.product_id IS NULL OR p.category IS NULL THEN '(unknown)' ELSE p.category END AS category,
        count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,

@@ -9,26 +9,26 @@ from tributary.operators import changes as C
 from tributary.operators.star import MONEY_SUM, UNKNOWN, by_product, month_of, rollup, with_category
 from tributary.plans.common import parsed_feed, write_table
 from tributary.plans.envelope_sql import CURRENT_CUSTOMER_CTE
-from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER
+from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER, TableSpec
 
 
-def current_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Current order lines, products and customers from one parse of the feed."""
+def current_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
+    """Current rows of the given tables from one parse of the feed; other topics are not read."""
     parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
-    cur = C.current_states(parsed, (SALESORDER, PRODUCT, CUSTOMER))
-    return cur["salesorder"], cur["product"], cur["customer"]
+    cur = C.current_states(parsed, specs)
+    return [cur[s.table] for s in specs]
 
 
 def star_units_by_category_current(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and revenue per product category over current lines and products."""
-    lines, products, _ = current_tables(spark, folder)
+    lines, products = current_tables(spark, folder, SALESORDER, PRODUCT)
     return rollup(with_category(by_product(lines), products), ["category"]).select(
         "category", "lines", "units", "revenue")
 
 
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and units per product category and order month."""
-    lines, products, _ = current_tables(spark, folder)
+    lines, products = current_tables(spark, folder, SALESORDER, PRODUCT)
     partial = by_product(lines.withColumn("month", month_of(F.col("order_date"))), ["month"])
     return rollup(with_category(partial, products), ["category", "month"]).select(
         "category", "month", "lines", "units", "revenue")
@@ -47,7 +47,7 @@ def _order_lines(lines: DataFrame, by: list) -> DataFrame:
 
 def sales_by_customer_current(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, units and revenue per customer with the current email."""
-    lines, _, customers = current_tables(spark, folder)
+    lines, customers = current_tables(spark, folder, SALESORDER, CUSTOMER)
     agg = _order_lines(lines, ["customer_id"])
     email = customers.select(F.col("customerid"), F.col("emailaddress").alias("email"))
     out = agg.join(email, agg["customer_id"] == email["customerid"], "left")
@@ -56,14 +56,14 @@ def sales_by_customer_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_month_current(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines, units and revenue per order month."""
-    lines, _, _ = current_tables(spark, folder)
+    [lines] = current_tables(spark, folder, SALESORDER)
     agg = _order_lines(lines.withColumn("month", month_of(F.col("order_date"))), ["month"])
     return agg.select("month", "orders", "lines", "units", "revenue")
 
 
 def top_products_by_units(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k products with the most units on current lines, with their name."""
-    lines, products, _ = current_tables(spark, folder)
+    lines, products = current_tables(spark, folder, SALESORDER, PRODUCT)
     agg = (lines.filter(F.col("product_id").isNotNull())
            .groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"),
                                       F.count(F.lit(1)).alias("lines"))
@@ -93,13 +93,13 @@ def enrich_lines(lines: DataFrame, products: DataFrame, customers: DataFrame) ->
 
 def fact_sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Current order lines joined to current products and customers; written as a table."""
-    lines, products, customers = current_tables(spark, folder)
+    lines, products, customers = current_tables(spark, folder, SALESORDER, PRODUCT, CUSTOMER)
     return write_table(spark, enrich_lines(lines, products, customers), "fact_sales_enriched")
 
 
 def orphan_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines whose non-NULL product or customer has no current row."""
-    lines, products, customers = current_tables(spark, folder)
+    lines, products, customers = current_tables(spark, folder, SALESORDER, PRODUCT, CUSTOMER)
     pk = products.select(F.col("productid"), F.lit(True).alias("_p"))
     ck = customers.select(F.col("customerid"), F.lit(True).alias("_c"))
     j = lines.join(pk, lines["product_id"] == pk["productid"], "left")
@@ -113,7 +113,7 @@ def orphan_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_summary_current(spark: SparkSession, folder: str) -> DataFrame:
     """One row per current order: date, customer, lines, units and total."""
-    lines, _, _ = current_tables(spark, folder)
+    [lines] = current_tables(spark, folder, SALESORDER)
     return lines.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"), F.min("customer_id").alias("customer_id"),
         F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"),
@@ -142,8 +142,7 @@ def bought_together(lines: DataFrame) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Products that occur in the same current orders; reads order lines only."""
-    parsed = parsed_feed(spark, folder, ["topic", "partition", "offset"])
-    return bought_together(C.current_states(parsed, (SALESORDER,))["salesorder"])
+    return bought_together(*current_tables(spark, folder, SALESORDER))
 
 
 # ---------------------------------------- the results restated as DuckDB SQL

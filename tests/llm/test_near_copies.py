@@ -1,6 +1,9 @@
 import random
 
-from tributary.llm.near_copies import alike, banded_distance, components, near_copies
+import numpy as np
+import pyarrow as pa
+
+from tributary.llm.near_copies import alike, banded_distance, components, near_copies, order_sketches
 
 
 def distance(a, b):
@@ -70,3 +73,40 @@ def test_a_large_group_without_a_common_centre_is_one_class(spark):
     docs = spark.createDataFrame(list(enumerate(copies + others)), "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()}
     assert got == {i: 0 if i < 61 else i for i in range(111)}
+
+
+def test_large_group_of_copies_alike_only_through_their_original(spark, monkeypatch):
+    monkeypatch.setattr("tributary.llm.near_copies.TILE_TEXTS", 120)
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    # The copies share their first 60 words, so that all meet in some group.
+    base = [word() for _ in range(300)]
+    copies = [" ".join(base[:60] + [word() if rng.random() < 0.17 else w for w in base[60:]]) for _ in range(500)]
+    copies = [c for c in copies if alike(c, " ".join(base), 0.8)]
+    # A chain: each text is like the next one only, and none leads them all.
+    chain, links = [word() for _ in range(240)], []
+    for at in range(0, 240, 40):
+        links.append(" ".join(base[:60] + chain))
+        chain[at:at + 40] = [word() for _ in range(40)]
+    others = [" ".join(base[:60] + [word() for _ in range(240)]) for _ in range(150)]
+    assert not any(alike(copies[0], x, 0.8) for x in copies[1:20]) and not alike(links[0], links[2], 0.8)
+    texts = [" ".join(base), *copies, *links, *others]
+    order = rng.sample(range(len(texts)), len(texts))
+    root, sketch = list(range(len(texts))), np.array(order_sketches(pa.array(texts)).to_pylist())
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in np.flatnonzero((sketch[i] == sketch).any(1)).tolist():
+            if find(i) != find(j) and alike(texts[i], texts[j], 0.8):
+                root[find(j)] = find(i)
+    want = {}
+    for i in range(len(texts)):
+        want.setdefault(find(i), []).append(order[i])
+    assert max(map(len, want.values())) > 300
+    docs = spark.createDataFrame(list(zip(order, texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()}
+    assert got == {i: min(ids) for ids in want.values() for i in ids}

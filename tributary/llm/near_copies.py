@@ -7,10 +7,11 @@ the sense of edit distance share such pairs.  Documents that do are compared
 by aligning their words within a band around the diagonal.
 
 Equal texts are put together first.  Within a group of candidates every text is
-then compared with a few leaders only.  Where a group still holds several
-classes, these are compared in full if the group is small; a larger one is first
-split by a second shared value.  The number of comparisons thus grows with the
-members of a group, not their square.
+then compared with one leader, the text whose values most others share: an
+original leads its copies.  Where the rest of a group still holds several
+classes, these are compared in full.  Tiles of the group's texts meet in
+separate tasks, and two texts are aligned only if enough of their words are the
+same, which no pair of near copies fails.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,11 @@ from tributary.llm.words import mixed, shingles, words_of
 
 SHINGLE_WORDS = 5
 SKETCHES = 16
-#: In groups of at most so many texts, those of different classes are all compared.
-SMALL_GROUP = 100
-#: A text that shares several values with the same others is compared with up to so many leaders.
-LEADERS = 4
+#: Texts of one group that are compared within a task: about so many, with about so many characters.
+TILE_TEXTS = 500
+TILE_CHARACTERS = 4 << 20
+#: Words are counted by so many remainders of their hashes.
+BINS = 512
 FACTORS = mixed(np.arange(1000, 1000 + SKETCHES)) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -159,65 +162,101 @@ def components(edges: DataFrame) -> DataFrame:
         edges = written(least(least(edges.union(edges.select("b", "a")), True), False), "edges")
 
 
-def with_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """Add leader, leader_class and n (texts) to the members (group, doc_id, class_id) of groups with several classes."""
-    chance = F.xxhash64("doc_id", F.pmod("group", F.lit(LEADERS)), F.lit(turn))
-    groups = members.groupBy("group").agg(F.min_by("doc_id", chance).alias("leader"), F.min_by("class_id", chance).alias("leader_class"),
-                                          F.count("*").alias("n"), F.min("class_id").alias("least"), F.max("class_id").alias("most"))
-    return written(members.join(groups.where("least <> most").drop("least", "most"), "group"), "candidates")
+def with_leaders(members: DataFrame) -> DataFrame:
+    """Add leader to the members (band, value, doc_id, size) of groups of several texts."""
+    group = ["band", "value"]
+    shared = written(members.join(members.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"), group), "groups")
+    weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    leaders = shared.join(weight, "doc_id").groupBy(group).agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("leader"))
+    return written(shared.join(leaders, group), "candidates")
 
 
-def led(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each member and its leader, if their classes differ."""
-    return members.where("class_id <> leader_class").select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+def connected(texts: list[dict], others: list[dict], band: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of classes that alike texts connect, as few as join them; without ``others``, among the texts themselves.
 
-
-def small_groups(members: DataFrame) -> DataFrame:
-    """All pairs (a, b) between classes of groups with at most SMALL_GROUP texts."""
-    x, y = (members.where(F.col("n") <= SMALL_GROUP).select("group", F.col("doc_id").alias(c), F.col("class_id").alias(f"class_{c}")) for c in "ab")
-    return x.join(y, "group").where("a < b and class_a <> class_b").select("a", "b")
+    Two texts that share a value of an earlier band are compared in that one's group.
+    """
+    rows = texts + others
+    words = words_of(pa.array([r["text"] for r in rows], pa.string()))
+    size = np.diff(words.first)
+    bags = np.bincount(words.text_of() * BINS + (words.hashes() % np.uint64(BINS)).astype(np.int64), minlength=len(rows) * BINS)
+    bags = bags.reshape(-1, BINS).astype(np.int32)
+    sketch, class_id = np.array([r["sketch"] for r in rows]), np.array([r["class_id"] for r in rows])
+    found = []
+    for i in range(len(texts)):
+        j = np.arange(len(texts) if others else i + 1, len(rows))
+        j = j[(class_id[j] != class_id[i]) & ~(sketch[j, :band] == sketch[i, :band]).any(1)]
+        longer = np.maximum(size[j], size[i])
+        # Each edit changes the words that two texts have in common by one at most.
+        edits = longer - np.minimum(bags[j], bags[i]).sum(1)
+        near = edits <= np.floor((1 - similarity) * longer + 1e-9)
+        found += zip((edits[near] / longer[near]).tolist(), [i] * int(near.sum()), j[near].tolist())
+    root = {c: c for c in class_id.tolist()}
+
+    def whole(c: int) -> int:
+        while root[c] != c:
+            root[c] = c = root[root[c]]
+        return c
+
+    for _, i, j in sorted(found):
+        a, b = whole(rows[i]["class_id"]), whole(rows[j]["class_id"])
+        if a != b and alike(rows[i]["text"], rows[j]["text"], similarity):
+            root[a] = b
+            yield a, b
+
+
+def class_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the classes of members (band, value, doc_id, size, class_id) of the same group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                links = list(connected(row["tiles"][0], row["tiles"][1] if len(row["tiles"]) > 1 else [], row["band"], similarity))
+                yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in links], pa.int64()) for c in (0, 1)], ["a", "b"])
+
+    group = ["band", "value"]
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_CHARACTERS)).cast("int").alias("n_tiles")
+    several = members.groupBy(group).agg(tiles, F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
+    apart = written(members.join(several.select(*group, "n_tiles"), group)
+                    .select(*group, "n_tiles", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"), "doc_id", "class_id"), "apart")
+    # Only texts of some group are moved.
+    texts = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), "compared")
+    tile = (apart.join(texts, "doc_id").groupBy(*group, "n_tiles", "tile")
+            .agg(F.collect_list(F.struct("class_id", "sketch", "text")).alias("texts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))))
+    met = tile.groupBy(*group, F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")).agg(F.collect_list("texts").alias("tiles"))
+    # A tile may be empty; one that met such a tile has nothing to compare.
+    met = met.where("x = y or size(tiles) = 2")
+    return written(met.select("band", "tiles").mapInArrow(run, "a long, b long"), "class-links")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of near copies: doc_id, class_id (the smallest id of the class), copies (documents with an equal text).
 
     Two texts are linked if they share a sketch value and their words align
-    with at least the given similarity; classes are what links connect.  Among
-    more than SMALL_GROUP texts that all share two values, only leaders are
-    compared with the others, so a text that is like a few of them and like no
-    leader stays apart.  Equal texts are always in one class, null ones
-    with the empty ones.  Ids should be unique; each row gets its result.
+    with at least the given similarity; classes are what links connect.  Equal
+    texts are always in one class, null ones with the empty ones.  Ids should be
+    unique; each row gets its result.
     """
     docs = text_rows(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), order_sketches(part.column("text"))],
-                                             ["doc_id", "digest", "sketch"])
+            text = part.column("text")
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), pc.utf8_length(text), order_sketches(text)],
+                                             ["doc_id", "digest", "size", "sketch"])
 
     sketched = written(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-                       .mapInArrow(run, "doc_id long, digest binary, sketch array<long>"), "sketches")
-    one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "sketch")).alias("first"), F.count("*").alias("copies"))
+                       .mapInArrow(run, "doc_id long, digest binary, size int, sketch array<long>"), "sketches")
+    one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketch")).alias("first"), F.count("*").alias("copies"))
                   .select("digest", "copies", "first.*"), "texts")
-    values = one.select("doc_id", F.posexplode("sketch").alias("band", "value"))
-    members = values.select(F.xxhash64("band", "value").alias("group"), "doc_id")
-    links = confirmed(led(with_leaders(members.withColumn("class_id", F.col("doc_id")), 0)).distinct(), docs, similarity)
-    classes = written(components(links), "classes")
+    members = with_leaders(one.select("doc_id", "size", F.posexplode("sketch").alias("band", "value")))
+    rest = members.where("doc_id <> leader")
+    led = rest.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
+    classes = written(components(confirmed(led, docs, similarity)), "classes")
     known = F.coalesce("class_id", "doc_id").alias("class_id")
-    mixed_groups = with_leaders(members.join(classes, "doc_id", "left").select("group", "doc_id", known), 1)
-    large = mixed_groups.where(F.col("n") > SMALL_GROUP).select("doc_id", "class_id").distinct()
-    other = F.explode(F.slice("sketch", F.col("band") + 2, SKETCHES)).alias("other")
-    both = large.join(one.select("doc_id", F.col("sketch"), F.posexplode("sketch").alias("band", "value")), "doc_id").select("doc_id", "class_id", "band", "value", other)
-    finer = with_leaders(both.select(F.xxhash64("band", "value", "other").alias("group"), "doc_id", "class_id"), 2)
-    pairs = small_groups(mixed_groups).union(small_groups(finer)).union(led(finer.where(F.col("n") > SMALL_GROUP)))
-    more = confirmed(pairs.distinct(), docs, similarity)
-    if not more.isEmpty():
-        # Links between classes join these as wholes.
-        ends = more
-        for c in "ab":
-            ends = ends.join(classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"class_{c}")), c, "left")
-        joined = components(ends.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))).toDF("class_id", "whole")
-        classes = (classes.join(joined, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id"))
-                   .union(joined.join(classes, joined["class_id"] == classes["doc_id"], "left_anti")))
-    named = one.join(classes, "doc_id", "left").select("digest", "copies", known)
-    return sketched.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "copies")
+    classes = written(one.select("doc_id").join(classes, "doc_id", "left").select("doc_id", known), "known")
+    texts = docs.join(one.select("doc_id", "sketch"), "doc_id")
+    wholes = components(class_links(rest.join(classes, "doc_id"), texts, similarity)).toDF("class_id", "whole")
+    named = one.join(classes.join(wholes, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id")), "doc_id")
+    return sketched.select("doc_id", "digest").join(named.drop("doc_id"), "digest").select("doc_id", "class_id", "copies")

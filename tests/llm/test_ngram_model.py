@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tributary.llm.jobs import every_fifth
-from tributary.llm.ngram_model import LEAST_COUNT, RELIABLE, score
+from tributary.llm.ngram_model import RELIABLE, score
 
 
 def lower(text):
@@ -43,7 +43,7 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark):
     unseen = (1 + n - sum(map(d1, one.values()))) / (n + 1)
     single = lambda w: d1(one[w]) / (n + 1) if one[w] else unseen
     size = lambda h: one["</s>"] if h == "<s>" else one[h]
-    two = Counter({(h, w): c for (h, w), c in two.items() if size(h) >= LEAST_COUNT and one[w] >= LEAST_COUNT})
+    assert any(one[w] == 1 for _, w in two)
     d2, after = discount(two.values()), defaultdict(list)
     for (h, w), c in two.items():
         after[h].append((w, d2(c)))
@@ -52,7 +52,7 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark):
     def chance(h, w):
         if (h, w) in two:
             return d2(two[h, w]) / (size(h) + 1)
-        # A word that the pair table leaves out is scored singly, as a context and as a follower.
+        # A word that training has not seen has no pairs.
         return weight.get(h, 1) * single(w)
 
     for h in [*weight][:20]:

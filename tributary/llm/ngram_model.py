@@ -23,8 +23,6 @@ from tributary.llm.words import mixed, stirred, words_of
 
 #: Counts above this are trusted as they are.
 RELIABLE = 5
-#: Pairs are kept among words that training has seen so often; rarer words are scored singly.
-LEAST_COUNT = 5
 BLOCK_BYTES = 4 << 20
 START, END = mixed(np.array([1, 2]) + 2**40)
 PAIR_KEY = np.uint64(2**48 - 1)
@@ -144,8 +142,8 @@ class Tokens:
         self.context_count[self.context == START] = self.count[self.word == END]
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens that the pair table covers; different pairs, their counts in the block, and each token's pair."""
-        common = np.flatnonzero((self.count >= LEAST_COUNT) & (self.context_count >= LEAST_COUNT))
+        """The tokens whose pair training can have seen, as it has seen both words; different pairs, their counts in the block, and each token's pair."""
+        common = np.flatnonzero((self.count > 0) & (self.context_count > 0))
         key = stirred(self.context[common] * np.uint64(0x9E3779B97F4A7C15) + self.word[common]) & PAIR_KEY
         one, which = np.unique(key, return_inverse=True)
         return common, one, np.bincount(which, self.trains[common], len(one)).astype("<u4"), which
@@ -181,7 +179,7 @@ def score(docs: DataFrame, held_out: Callable[[np.ndarray], np.ndarray], id_col:
     factor = discounts(Table.of(notes).seen)
 
     def with_pairs(row: dict) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens, those the pair table covers, their discounted pair counts, and the pairs this block answers for."""
+        """The tokens, those whose pair training can have seen, their discounted pair counts, and the pairs this block answers for."""
         t = Tokens(row, held_out, buckets)
         t.singles(words)
         common, one, _, which = t.pairs()
@@ -206,7 +204,7 @@ def score(docs: DataFrame, held_out: Callable[[np.ndarray], np.ndarray], id_col:
                 context, of = np.unique(t.context, return_inverse=True)
                 pairs, singles = (x[of] for x in t.told("contexts", context, "<f8", "<f8"))
                 room = t.context_count + 1
-                # Words that are rare as a context have no pairs, so their weight is 1.
+                # Words that training has not seen have no pairs, so their weight as a context is 1.
                 chance = (1 - pairs / room) / np.maximum(1 - singles, 1e-12) * t.single
                 chance[common] = np.where(value > 0, value / room[common], chance[common])
                 base = np.log10((t.count + 0.5) / (words.tokens + 0.5 * (words.kinds + 1)))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tributary.llm.near_copies import alike, banded_distance, components, near_copies, order_sketches
+from tributary.llm.near_copies import NO_ID, alike, banded_distance, components, near_copies, order_sketches
 
 
 def distance(a, b):
@@ -110,3 +110,13 @@ def test_large_group_of_copies_alike_only_through_their_original(spark, monkeypa
     docs = spark.createDataFrame(list(zip(order, texts)), "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r["class_id"] for r in near_copies(docs).collect()}
     assert got == {i: min(ids) for ids in want.values() for i in ids}
+
+
+def test_documents_without_an_id(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(80)) for _ in range(4))
+    rows = [(None, a), (7, a), (3, a + " more"), (None, b), (None, b), (None, b + " more"), (None, c), (9, d), (9, d)]
+    got = [tuple(r) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()]
+    assert sorted((i or 0, k, n) for i, k, n in got if k < NO_ID) == [(0, 3, 2), (3, 3, 1), (7, 3, 2), (9, 9, 2), (9, 9, 2)]
+    without = [k for i, k, _ in got if k >= NO_ID]
+    assert sorted(map(without.count, set(without))) == [1, 3]

@@ -35,6 +35,8 @@ TILE_TEXTS = 500
 TILE_CHARACTERS = 4 << 20
 #: Words are counted by so many remainders of their hashes.
 BINS = 512
+#: Texts without an id are told apart by numbers from here on, so that any usual id is smaller.
+NO_ID = 1 << 62
 FACTORS = mixed(np.arange(1000, 1000 + SKETCHES)) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -132,10 +134,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
             keep = [alike(x, y, similarity) for x, y in zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Only texts of some pair are moved.
+    # Only texts of some pair are moved, each once.
     pairs = written(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(texts.join(ids, "doc_id", "left_semi"), "compared")
+    texts = written(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
     left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return written(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
 
@@ -219,8 +221,8 @@ def class_links(members: DataFrame, texts: DataFrame, similarity: float) -> Data
     several = members.groupBy(group).agg(tiles, F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
     apart = written(members.join(several.select(*group, "n_tiles"), group)
                     .select(*group, "n_tiles", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"), "doc_id", "class_id"), "apart")
-    # Only texts of some group are moved.
-    texts = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"), "compared")
+    # Only texts of some group are moved, each once.
+    texts = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
     tile = (apart.join(texts, "doc_id").groupBy(*group, "n_tiles", "tile")
             .agg(F.collect_list(F.struct("class_id", "sketch", "text")).alias("texts"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))))
@@ -236,27 +238,29 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     Two texts are linked if they share a sketch value and their words align
     with at least the given similarity; classes are what links connect.  Equal
     texts are always in one class, null ones with the empty ones.  Ids should be
-    unique; each row gets its result.
+    unique; each row gets its result.  A class in which no document has an id
+    gets a number from ``NO_ID`` on, made from a text.
     """
-    docs = text_rows(docs, id_col, text_col)
+    from_text = F.conv(F.substring(F.sha2("text", 256), 1, 15), 16, 10).cast("long") + NO_ID
+    docs = text_rows(docs, id_col, text_col).select(F.col("doc_id").alias("given"), F.coalesce("doc_id", from_text).alias("doc_id"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             text = part.column("text")
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), pc.utf8_length(text), order_sketches(text)],
-                                             ["doc_id", "digest", "size", "sketch"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("given", "doc_id", "digest")), pc.utf8_length(text), order_sketches(text)],
+                                             ["given", "doc_id", "digest", "size", "sketch"])
 
-    sketched = written(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
-                       .mapInArrow(run, "doc_id long, digest binary, size int, sketch array<long>"), "sketches")
+    sketched = written(docs.select("given", "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+                       .mapInArrow(run, "given long, doc_id long, digest binary, size int, sketch array<long>"), "sketches")
     one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketch")).alias("first"), F.count("*").alias("copies"))
                   .select("digest", "copies", "first.*"), "texts")
     members = with_leaders(one.select("doc_id", "size", F.posexplode("sketch").alias("band", "value")))
     rest = members.where("doc_id <> leader")
     led = rest.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
-    classes = written(components(confirmed(led, docs, similarity)), "classes")
+    classes = written(components(confirmed(led, docs.select("doc_id", "text"), similarity)), "classes")
     known = F.coalesce("class_id", "doc_id").alias("class_id")
     classes = written(one.select("doc_id").join(classes, "doc_id", "left").select("doc_id", known), "known")
-    texts = docs.join(one.select("doc_id", "sketch"), "doc_id")
+    texts = docs.select("doc_id", "text").join(one.select("doc_id", "sketch"), "doc_id")
     wholes = components(class_links(rest.join(classes, "doc_id"), texts, similarity)).toDF("class_id", "whole")
     named = one.join(classes.join(wholes, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id")), "doc_id")
-    return sketched.select("doc_id", "digest").join(named.drop("doc_id"), "digest").select("doc_id", "class_id", "copies")
+    return sketched.select(F.col("given").alias("doc_id"), "digest").join(named.drop("doc_id"), "digest").select("doc_id", "class_id", "copies")

@@ -30,24 +30,33 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return kept.select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add _row, which no two rows share even if their ids are equal or null; it follows the order of the ids."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    first = near_copies.near_copies(docs).where("doc_id = class_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
+    """Keep one row of each class of near copies, that with the smallest id; null ids come last."""
+    rows = numbered(docs)
+    first = near_copies.near_copies(rows, id_col="_row").where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a text of which nothing is left stays as an empty one."""
-    left = repeats.remove_repeats(docs, whole_characters=True).where(F.size("removed") > 0).select(
+    rows = numbered(docs)
+    left = repeats.remove_repeats(rows, whole_characters=True, id_col="_row").where(F.size("removed") > 0).select(
         F.col("doc_id").alias("_cut"), F.decode("kept", "UTF-8").alias("_kept"))
-    joined = docs.join(left, F.col("doc_id") == F.col("_cut"), "left")
+    joined = rows.join(left, F.col("_row") == F.col("_cut"), "left")
     return with_text(joined.select(*docs.columns, "_cut", "_kept"), F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_kept"))).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a placeholder in the place of every credential that looks live."""
-    found = secrets.find_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
-    clean = secrets.redact_secrets(docs, found)
+    rows = numbered(docs)
+    found = secrets.find_secrets(rows, F.concat_ws("/", "source", "lang"), F.col("source"), id_col="_row")
+    clean = secrets.redact_secrets(rows, found, id_col="_row").select(*docs.columns)
     return with_text(clean, F.col("text"))
 
 

@@ -32,6 +32,14 @@ def test_secrets_are_told_apart_by_owner(spark):
     assert clean[10] == "[assign] and [hex]" and clean[0] == text and clean[12] is None
 
 
+def test_short_passwords_of_one_owner_are_live(spark):
+    # Made up for the test: repeated characters, letters alone, and a value to be filled in.
+    values = ["a7ka7kqq", "hunterhunter", "Tr0ub4dorr", "changeme"]
+    docs = spark.createDataFrame([(i, f"password={v}") for i, v in enumerate(values)], "doc_id long, text string")
+    found = secrets.find_secrets(docs, F.lit("r"), F.lit("o")).collect()
+    assert {r["doc_id"]: [s["live"] for s in r["spans"]] for r in found} == {0: [True], 1: [True], 2: [True], 3: [False]}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "x" * 200
     rows = [(3, "http://a/ b", page), (1, None, "é" * 60), (2, "u", page), (7, "u", page), (4, "u", None), (5, "u", ""), (6, "u", "short"), (8, "u", "short"),

@@ -2,8 +2,9 @@
 
 Every text is scanned for candidates.  Their hashes are then counted over the
 whole corpus by distinct repositories and owners: a value that many owners
-hold is an example that was copied around, while one that stays with few and
-looks random is taken for a live credential.
+hold is an example that was copied around, while one that stays with few is
+taken for a live credential.  Formats that ordinary text has too must also look
+random.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ FORMATS = {
     "random": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"),
 }
 BASE = ("assign", "access", "hex")
-SPAN = "struct<kind:string,start:int,end:int,value:binary,random:boolean>"
+#: Assigned values that stand for a credential still to be filled in.
+PLACEHOLDERS = {"changeme", "change_me", "password", "your_password", "yourpassword", "your_token", "your_api_key", "your-api-key", "placeholder", "undefined"}
+SPAN = "struct<kind:string,start:int,end:int,value:binary,possible:boolean>"
 
 
 def looks_random(value: str) -> bool:
@@ -42,6 +45,11 @@ def looks_random(value: str) -> bool:
     return mixed and -sum(k / n * math.log2(k / n) for k in Counter(value).values()) >= 3
 
 
+def possible(kind: str, value: str) -> bool:
+    """Whether a value can be live if few owners hold it."""
+    return value.lower() not in PLACEHOLDERS if kind in BASE else looks_random(value)
+
+
 def candidates(text: str) -> list[tuple[str, int, int, str]]:
     """Kind, start, end and value of each candidate, by start and then kind."""
     out = []
@@ -63,9 +71,9 @@ def scan(docs: DataFrame, repository: Column, owner: Column, id_col: str, text_c
     """One row per document with its candidates; a value is kept only as a hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                                   ("value", pa.binary()), ("random", pa.bool_())]))
+                                   ("value", pa.binary()), ("possible", pa.bool_())]))
         for part in slices(batches):
-            spans = [[{"kind": k, "start": a, "end": b, "value": blake2b(v.encode(), digest_size=16).digest(), "random": looks_random(v)}
+            spans = [[{"kind": k, "start": a, "end": b, "value": blake2b(v.encode(), digest_size=16).digest(), "possible": possible(k, v)}
                       for k, a, b, v in candidates(text)] for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(c) for c in ("doc_id", "repository", "owner")] + [pa.array(spans, kind)],
                                              ["doc_id", "repository", "owner", "spans"])
@@ -81,7 +89,8 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners
 
     Assigned values, access keys and long hex strings are always reported.
     Other formats are added where they look random and at most ``live_owners``
-    owners hold the value; ``live`` tells the same of every span.  Positions
+    owners hold the value.  ``live`` tells whether so few hold a span's value,
+    unless it is a usual placeholder.  Positions
     are code points, ends exclusive.  Null and empty texts give no spans; a
     null repository or owner counts as one of its own; repeated rows are
     reported as often as they occur.
@@ -94,7 +103,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners
     places = each.groupBy("value", "repository", "owner").agg(F.lit(1).alias("here"))
     spread = (places.groupBy("value", "owner").agg(F.count("*").alias("n"))
               .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
-    live = F.col("random") & (F.col("n_owners") <= live_owners)
+    live = F.col("possible") & (F.col("n_owners") <= live_owners)
     judged = each.join(spread, "value").withColumn("live", live).where(F.col("kind").isin(*BASE) | F.col("live"))
     place = F.array_position(F.array(*map(F.lit, [*BASE, *FORMATS])), F.col("kind"))
     ordered = judged.select("row", F.struct("start", place.alias("place"), "end", "kind", "n_repositories", "n_owners", "live").alias("s"))

@@ -40,6 +40,16 @@ def test_short_passwords_of_one_owner_are_live(spark):
     assert {r["doc_id"]: [s["live"] for s in r["spans"]] for r in found} == {0: [True], 1: [True], 2: [True], 3: [False]}
 
 
+def test_web_addresses_and_copies_of_one_owner_stay(spark):
+    # Made up for the test: the last two texts hold invented tokens, one of them in many repositories.
+    texts = ["see https://example.com/articles/2021/05/some-long-title for more", "www.example.org/News/World/2019/12/31/year-in-review-part2.html",
+             "a state-of-the-art-2021-benchmark-suite", "key q7Zk/9fXv2Lm-Wp4Rt8Yb3Nc6 end"]
+    rows = [(i, t, "r") for i, t in enumerate(texts)] + [(10 + i, "use Hq3vT8zLw5Kd1Xn7Rb2Ym9 here", f"r{i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repo string")
+    clean = secrets.redact_secrets(docs, secrets.find_secrets(docs, F.col("repo"), F.lit("o"))).collect()
+    assert {r["doc_id"]: r["text"] for r in clean} == {i: t for i, t, _ in rows} | {3: "key [random] end"}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "x" * 200
     rows = [(3, "http://a/ b", page), (1, None, "é" * 60), (2, "u", page), (7, "u", page), (4, "u", None), (5, "u", ""), (6, "u", "short"), (8, "u", "short"),

@@ -35,6 +35,8 @@ FORMATS = {
 BASE = ("assign", "access", "hex")
 #: Assigned values that stand for a credential still to be filled in.
 PLACEHOLDERS = {"changeme", "change_me", "password", "your_password", "yourpassword", "your_token", "your_api_key", "your-api-key", "placeholder", "undefined"}
+#: A part of a path or of a hyphenated phrase: a word, a number, or a word with a short number.
+PLAIN_PART = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|(?:[A-Z]?[a-z]{2,})+)?[0-9]{0,4}|[0-9]+")
 SPAN = "struct<kind:string,start:int,end:int,value:binary,possible:boolean>"
 
 
@@ -45,6 +47,12 @@ def looks_random(value: str) -> bool:
     return mixed and -sum(k / n * math.log2(k / n) for k in Counter(value).values()) >= 3
 
 
+def reads_as_words(value: str) -> bool:
+    """Whether a value is a path or a hyphenated phrase: several parts, and plain ones have most of the characters."""
+    parts = re.split("[/_+-]+", value.rstrip("="))
+    return len(parts) > 1 and 2 * sum(len(p) for p in parts if PLAIN_PART.fullmatch(p)) > sum(map(len, parts))
+
+
 def possible(kind: str, value: str) -> bool:
     """Whether a value can be live if few owners hold it."""
     return value.lower() not in PLACEHOLDERS if kind in BASE else looks_random(value)
@@ -60,7 +68,7 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     taken = [(a, b) for _, a, b, _ in out]
     for kind, pattern in FORMATS.items():
         for m in pattern.finditer(text):
-            if (kind != "random" or looks_random(m[0])) and not any(a < m.end() and m.start() < b for a, b in taken):
+            if (kind != "random" or looks_random(m[0]) and not reads_as_words(m[0])) and not any(a < m.end() and m.start() < b for a, b in taken):
                 out.append((kind, *m.span(), m[0]))
                 taken.append(m.span())
     order = [*BASE, *FORMATS]
@@ -83,13 +91,14 @@ def scan(docs: DataFrame, repository: Column, owner: Column, id_col: str, text_c
     return rows.mapInArrow(run, f"doc_id long, repository string, owner string, spans array<{SPAN}>")
 
 
-def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners: int = 2,
+def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners: int = 2, live_repositories: int = 5,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the secrets of every text: doc_id, spans (kind, start, end, n_repositories, n_owners, live).
 
     Assigned values, access keys and long hex strings are always reported.
-    Other formats are added where they look random and at most ``live_owners``
-    owners hold the value.  ``live`` tells whether so few hold a span's value,
+    Other formats are added where they look random and the value stands with at
+    most ``live_owners`` owners, in at most ``live_repositories`` repositories.
+    ``live`` tells whether a span's value stands in so few places,
     unless it is a usual placeholder.  Positions
     are code points, ends exclusive.  Null and empty texts give no spans; a
     null repository or owner counts as one of its own; repeated rows are
@@ -103,7 +112,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners
     places = each.groupBy("value", "repository", "owner").agg(F.lit(1).alias("here"))
     spread = (places.groupBy("value", "owner").agg(F.count("*").alias("n"))
               .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
-    live = F.col("possible") & (F.col("n_owners") <= live_owners)
+    live = F.col("possible") & (F.col("n_owners") <= live_owners) & (F.col("n_repositories") <= live_repositories)
     judged = each.join(spread, "value").withColumn("live", live).where(F.col("kind").isin(*BASE) | F.col("live"))
     place = F.array_position(F.array(*map(F.lit, [*BASE, *FORMATS])), F.col("kind"))
     ordered = judged.select("row", F.struct("start", place.alias("place"), "end", "kind", "n_repositories", "n_owners", "live").alias("s"))

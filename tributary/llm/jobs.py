@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import bpe, lengths, near_copies, ngram_model, packing, quality, repeats, secrets, warc
+from tributary.llm import bpe, classifier, lengths, near_copies, ngram_model, packing, quality, repeats, secrets, warc
 
 
 def tokenizer_file() -> str:
@@ -94,3 +94,14 @@ def every_fifth(ids: np.ndarray) -> np.ndarray:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of each document under a model trained on four fifths of them."""
     return ngram_model.score(documents(spark, folder), every_fifth)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is a good one, learned from the labels of four fifths of them.
+
+    Labels of documents whose id, as text, has a CRC-32 divisible by 5 are held out.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    scores = classifier.classify(docs, classifier.fit_classifier(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -119,6 +119,11 @@ def _key_columns(image: Column, specs: tuple[TableSpec, ...]) -> tuple[Column, C
     return key_id, line_item if line_item is not None else F.lit(None).cast("bigint")
 
 
+def key_columns_of(specs: tuple[TableSpec, ...]) -> tuple[Column, Column]:
+    """key_id and line_item of a parsed event (see ``change_events``)."""
+    return _key_columns(key_image(), specs)
+
+
 def change_events(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
     """Change events on the topics of ``specs``, with their row key.
 
@@ -129,7 +134,7 @@ def change_events(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> D
     """
     ev = parsed.filter(F.col("topic").isin(*[s.topic for s in specs]) & F.col("parsed")
                        & F.col("op").isin(*CHANGE_OPS))
-    key_id, line_item = _key_columns(key_image(), specs)
+    key_id, line_item = key_columns_of(specs)
     ev = with_columns_once(ev, key_id.alias("key_id"), line_item.alias("line_item"))
     needs_line = F.col("topic").isin(*[s.topic for s in specs if len(s.key) > 1])
     return ev.filter(F.col("key_id").isNotNull() & (~needs_line | F.col("line_item").isNotNull()))

@@ -51,14 +51,17 @@ parsed AS (
   FROM env
 )"""
 
-CHANGE_EVENTS_CTE = ENVELOPE_CTE + f""",
-keyed AS (
-  SELECT *,
-         CASE topic WHEN 'dbserver1.public.customer' THEN {json_number('img', 'customerid', 'BIGINT')}
+# Row keys from the image that an event carries.
+ROW_KEY_COLUMNS = f"""CASE topic WHEN 'dbserver1.public.customer' THEN {json_number('img', 'customerid', 'BIGINT')}
                     WHEN 'dbserver1.public.product' THEN {json_number('img', 'productid', 'BIGINT')}
                     WHEN 'dbserver1.public.salesorder' THEN {json_number('img', 'salesorderid', 'BIGINT')}
          END AS key_id,
-         CASE WHEN topic = 'dbserver1.public.salesorder' THEN {json_number('img', 'lineitem', 'BIGINT')} END AS line_item
+         CASE WHEN topic = 'dbserver1.public.salesorder' THEN {json_number('img', 'lineitem', 'BIGINT')} END AS line_item"""
+
+CHANGE_EVENTS_CTE = ENVELOPE_CTE + f""",
+keyed AS (
+  SELECT *,
+         {ROW_KEY_COLUMNS}
   FROM parsed
   WHERE j IS NOT NULL AND op IN ('r', 'c', 'u', 'd')
     AND topic IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder')

@@ -1,5 +1,7 @@
 """Stream jobs agree with the batch jobs; retries and failures are safe."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
@@ -35,6 +37,15 @@ def test_stream_equals_batch_and_retry_is_safe(spark, odd):
     assert rows(silver.collect()) == rows(batch.collect())
 
 
+def test_throughput_counts_what_the_stream_wrote(spark, odd):
+    started = time.monotonic()
+    [got] = jobs.events_per_second(spark, odd).collect()
+    took = time.monotonic() - started
+    want = _batch_counts(spark, odd)
+    assert got["n_records"] == want["bronze", "all_events"] and got["n_written"] == sum(want.values())
+    assert 0.1 < got["seconds"] < took and got["records_per_second"] == got["n_records"] / got["seconds"]
+
+
 def test_failing_sink_is_isolated(spark, odd):
     root, sink = jobs.run_medallion(spark, odd, on_error="continue",
                                     fail_tables=frozenset({"dim_product"}))

@@ -7,9 +7,13 @@ DataFrame over what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tributary.functions.time import utc_now
 from tributary.plans.medallion import BRONZE_TABLE
 from tributary.session import new_run_dir
 from tributary.sources import lake
@@ -24,11 +28,16 @@ def run_medallion(spark: SparkSession, folder: str, root: str | None = None, *,
     root = root or new_run_dir(spark, "medallion")
     sink = MedallionSink(root=root, checkpoint=f"{root}/_checkpoint", **sink_options)
     records = read_record_stream(spark, folder, table, max_files_per_trigger=max_files_per_trigger)
-    query = start_medallion_stream(records, sink)
+    finished(start_medallion_stream(records, sink))
+    return root, sink
+
+
+def finished(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a query to end; its failure is raised."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return root, sink
+    return query
 
 
 def medallion_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +85,23 @@ def idempotent_write(spark: SparkSession, folder: str) -> DataFrame:
     table still holds one copy of every batch."""
     root, _ = run_medallion(spark, folder, writes_per_batch=2)
     return table_counts(spark, root)
+
+
+def seconds_until_committed(started: dt.datetime, query: StreamingQuery) -> float:
+    """Wall-clock seconds from ``started`` until the query's last micro-batch was committed, by its own progress reports."""
+    ends = [dt.datetime.fromisoformat(p.timestamp) + dt.timedelta(milliseconds=p.durationMs["triggerExecution"])
+            for p in query.recentProgress if "addBatch" in p.durationMs]
+    return max((max(ends) - started).total_seconds(), 0.001) if ends else 0.001
+
+
+def events_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput of the stream job: broker records a second from the feed into all seven tables."""
+    root = new_run_dir(spark, "throughput")
+    sink = MedallionSink(root=root, checkpoint=f"{root}/_checkpoint")
+    records = read_record_stream(spark, folder)
+    started = utc_now()
+    seconds = seconds_until_committed(started, finished(start_medallion_stream(records, sink)))
+    counts = table_counts(spark, root)
+    n_records = F.coalesce(F.sum(F.when(F.col("layer") == "bronze", F.col("n_rows"))), F.lit(0).cast("long"))
+    return (counts.agg(n_records.alias("n_records"), F.coalesce(F.sum("n_rows"), F.lit(0).cast("long")).alias("n_written"))
+            .select("*", F.lit(seconds).alias("seconds"), (F.col("n_records") / F.lit(seconds)).alias("records_per_second")))

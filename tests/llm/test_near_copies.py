@@ -100,7 +100,7 @@ def test_large_group_of_copies_alike_only_through_their_original(spark, monkeypa
         return i
 
     for i in range(len(texts)):
-        for j in np.flatnonzero((sketch[i] == sketch).any(1)).tolist():
+        for j in np.flatnonzero(np.isin(sketch, sketch[i]).any(1)).tolist():
             if find(i) != find(j) and alike(texts[i], texts[j], 0.8):
                 root[find(j)] = find(i)
     want = {}
@@ -120,3 +120,18 @@ def test_documents_without_an_id(spark):
     assert sorted((i or 0, k, n) for i, k, n in got if k < NO_ID) == [(0, 3, 2), (3, 3, 1), (7, 3, 2), (9, 9, 2), (9, 9, 2)]
     without = [k for i, k, _ in got if k >= NO_ID]
     assert sorted(map(without.count, set(without))) == [1, 3]
+
+
+def test_edited_texts_share_a_value():
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    for share in (0.1, 0.15, 0.18):
+        found = []
+        while len(found) < 300:
+            text = [word() for _ in range(300)]
+            copy = [word() if rng.random() < share else w for w in text]
+            if alike(" ".join(text), " ".join(copy), 0.8):
+                a, b = order_sketches(pa.array([" ".join(text), " ".join(copy)])).to_pylist()
+                found.append(bool(set(a) & set(b)))
+        assert sum(found) > 0.9 * len(found), (share, sum(found))
+        print(share, sum(found) / len(found))

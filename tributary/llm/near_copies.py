@@ -1,10 +1,10 @@
 """Near copies among documents: order MinHash finds candidates, banded alignment confirms them.
 
-A sketch holds, for each of several hash functions, the two smallest of the
-text's five-word shingles, in the order in which they stand in the text.
-Repeated shingles are told apart by their occurrence.  Texts that are alike in
-the sense of edit distance share such pairs.  Documents that do are compared
-by aligning their words within a band around the diagonal.
+For each of several hash functions, a sketch takes the four smallest of the
+text's five-word shingles and holds every two of them, in the order in which they
+stand in the text.  Repeated shingles are told apart by their occurrence.  Texts
+that are alike in the sense of edit distance share such pairs.  Documents that do
+are compared by aligning their words within a band around the diagonal.
 
 Equal texts are put together first.  Within a group of candidates every text is
 then compared with one leader, the text whose values most others share: an
@@ -12,12 +12,16 @@ original leads its copies.  Where the rest of a group still holds several
 classes, these are compared in full.  Tiles of the group's texts meet in
 separate tasks, and two texts are aligned only if enough of their words are the
 same, which no pair of near copies fails.
+
+Texts are dealt out by their ids once.  Later steps move ids to them, and a text
+only along with a pair that it is part of.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.tables import slices, text_rows, written
-from tributary.llm.words import mixed, shingles, words_of
+from tributary.llm.words import mixed, shingles, stirred, words_of
+from tributary.session import new_run_dir
 
 SHINGLE_WORDS = 5
-SKETCHES = 16
+FUNCTIONS = 7
+LEAST = 4
+#: The place of a shingle in a batch of texts takes the low bits of its hash value.
+PLACE = np.uint64((1 << 28) - 1)
+SLICE_BYTES = 1 << 20
+#: Texts that one copy of a leader's text is compared with; a leader of more is copied.
+FOLLOWERS = 10_000
 #: Texts of one group that are compared within a task: about so many, with about so many characters.
 TILE_TEXTS = 500
 TILE_CHARACTERS = 4 << 20
@@ -37,7 +48,7 @@ TILE_CHARACTERS = 4 << 20
 BINS = 512
 #: Texts without an id are told apart by numbers from here on, so that any usual id is smaller.
 NO_ID = 1 << 62
-FACTORS = mixed(np.arange(1000, 1000 + SKETCHES)) | np.uint64(1)
+FACTORS = mixed(np.arange(1000, 1000 + FUNCTIONS)) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -54,28 +65,28 @@ def occurrence_labelled(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def order_sketches(texts: pa.Array) -> pa.Array:
-    """SKETCHES values for each text; none for a text without words."""
+    """The ordered pairs of least shingles of each text, some of them maybe equal; none for a text without words."""
     words = words_of(texts)
     runs, first = shingles(words.hashes(), words.first, SHINGLE_WORDS)
     size = np.diff(first)
     real = np.flatnonzero(size)
-    out = np.empty((len(real), SKETCHES), np.uint64)
+    pairs = list(combinations(range(LEAST), 2))
+    out = np.empty((len(real), FUNCTIONS * len(pairs)), np.uint64)
     if len(real):
         runs = occurrence_labelled(runs, np.repeat(np.arange(len(size)), size))
-        begin, size = first[:-1][real], size[real]
+        begin, used = first[:-1][real], np.uint64(2**64 - 1)
         for k, factor in enumerate(FACTORS):
-            value = runs * factor
-            value ^= value >> np.uint64(32)
-            place = []
-            for _ in range(2):
+            value = stirred(runs * factor) & ~PLACE | np.arange(len(runs), dtype=np.uint64)
+            at = np.empty((len(real), LEAST), np.int64)
+            for i in range(LEAST):
                 least = np.minimum.reduceat(value, begin)
-                at = np.flatnonzero(value == np.repeat(least, size))
-                at = at[np.searchsorted(at, begin)]
-                place.append(at)
-                value[at] = np.uint64(2**64 - 1)
-            a, b = np.minimum(*place), np.maximum(*place)
-            out[:, k] = mixed(runs[a] * np.uint64(0x9E3779B97F4A7C15) + runs[b] + np.uint64(k))
-    ends = np.searchsorted(real, np.arange(len(texts) + 1)) * SKETCHES
+                # A text with fewer shingles takes its first one again.
+                at[:, i] = np.where(least == used, at[:, 0], (least & PLACE).astype(np.int64))
+                value[at[:, i]] = used
+            at.sort(axis=1)
+            for j, (a, b) in enumerate(pairs):
+                out[:, k * len(pairs) + j] = mixed(runs[at[:, a]] * np.uint64(0x9E3779B97F4A7C15) + runs[at[:, b]])
+    ends = np.searchsorted(real, np.arange(len(texts) + 1)) * out.shape[1]
     return pa.ListArray.from_arrays(ends.astype(np.int32), out.reshape(-1).view(np.int64))
 
 
@@ -127,19 +138,30 @@ def alike(a: str, b: str, similarity: float) -> bool:
     return banded_distance(a, b, most) <= most
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (a, b) of document ids whose texts are alike."""
+def dealt_out(texts: DataFrame) -> DataFrame:
+    """Write texts (doc_id, text) in buckets by id, so that joining ids to them moves only the ids."""
+    spark = texts.sparkSession
+    path = new_run_dir(spark, "texts")
+    name, buckets = "texts_" + path.rpartition("-")[2], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (texts.repartition(buckets, "doc_id").dropDuplicates(["doc_id"]).write.option("path", path).option("compression", "zstd")
+     .bucketBy(buckets, "doc_id").saveAsTable(name))
+    return spark.table(name)
+
+
+def confirmed(led: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (leader, doc_id) whose texts are alike, as links (a, b)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text_a"):
-            keep = [alike(x, y, similarity) for x, y in zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist())]
+        for part in slices(batches, "text"):
+            keep = [alike(x, y, similarity) for x, y in zip(part.column("led_by").to_pylist(), part.column("text").to_pylist())]
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Only texts of some pair are moved, each once.
-    pairs = written(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return written(pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
+    led = written(led, "pairs")
+    copies = led.groupBy("leader").agg(F.ceil(F.count("*") / FOLLOWERS).cast("int").alias("copies"))
+    shared = (copies.join(texts.withColumnRenamed("doc_id", "leader"), "leader")
+              .select("leader", F.col("text").alias("led_by"), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+    pairs = led.join(copies, "leader").select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), "copies").cast("int").alias("copy"))
+    both = pairs.join(shared, ["leader", "copy"]).join(texts, "doc_id")
+    return written(both.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"), "led_by", "text").mapInArrow(run, "a long, b long"), "links")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -165,18 +187,18 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def with_leaders(members: DataFrame) -> DataFrame:
-    """Add leader to the members (band, value, doc_id, size) of groups of several texts."""
-    group = ["band", "value"]
-    shared = written(members.join(members.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"), group), "groups")
+    """Add leader to the members (value, doc_id, size) of groups of several texts."""
+    several = members.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(members.join(several, "value"), "groups")
     weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    leaders = shared.join(weight, "doc_id").groupBy(group).agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("leader"))
-    return written(shared.join(leaders, group), "candidates")
+    leaders = shared.join(weight, "doc_id").groupBy("value").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("leader"))
+    return written(shared.join(leaders, "value"), "candidates")
 
 
-def connected(texts: list[dict], others: list[dict], band: int, similarity: float) -> Iterator[tuple[int, int]]:
+def connected(texts: list[dict], others: list[dict], value: int, similarity: float) -> Iterator[tuple[int, int]]:
     """Pairs of classes that alike texts connect, as few as join them; without ``others``, among the texts themselves.
 
-    Two texts that share a value of an earlier band are compared in that one's group.
+    Two texts that share several values are compared in the group of the smallest.
     """
     rows = texts + others
     words = words_of(pa.array([r["text"] for r in rows], pa.string()))
@@ -187,12 +209,14 @@ def connected(texts: list[dict], others: list[dict], band: int, similarity: floa
     found = []
     for i in range(len(texts)):
         j = np.arange(len(texts) if others else i + 1, len(rows))
-        j = j[(class_id[j] != class_id[i]) & ~(sketch[j, :band] == sketch[i, :band]).any(1)]
+        j = j[class_id[j] != class_id[i]]
         longer = np.maximum(size[j], size[i])
         # Each edit changes the words that two texts have in common by one at most.
         edits = longer - np.minimum(bags[j], bags[i]).sum(1)
-        near = edits <= np.floor((1 - similarity) * longer + 1e-9)
-        found += zip((edits[near] / longer[near]).tolist(), [i] * int(near.sum()), j[near].tolist())
+        near = np.flatnonzero(edits <= np.floor((1 - similarity) * longer + 1e-9))
+        here = sketch[i][sketch[i] < value]
+        near = near[~np.isin(sketch[j[near]], here).any(1)]
+        found += zip((edits[near] / longer[near]).tolist(), [i] * len(near), j[near].tolist())
     root = {c: c for c in class_id.tolist()}
 
     def whole(c: int) -> int:
@@ -207,29 +231,26 @@ def connected(texts: list[dict], others: list[dict], band: int, similarity: floa
             yield a, b
 
 
-def class_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the classes of members (band, value, doc_id, size, class_id) of the same group."""
+def class_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the classes of members (value, doc_id, size, class_id) of the same group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                links = list(connected(row["tiles"][0], row["tiles"][1] if len(row["tiles"]) > 1 else [], row["band"], similarity))
+                links = list(connected(row["tiles"][0], row["tiles"][1] if len(row["tiles"]) > 1 else [], row["value"], similarity))
                 yield pa.RecordBatch.from_arrays([pa.array([x[c] for x in links], pa.int64()) for c in (0, 1)], ["a", "b"])
 
-    group = ["band", "value"]
     tiles = F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum("size") / TILE_CHARACTERS)).cast("int").alias("n_tiles")
-    several = members.groupBy(group).agg(tiles, F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
-    apart = written(members.join(several.select(*group, "n_tiles"), group)
-                    .select(*group, "n_tiles", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"), "doc_id", "class_id"), "apart")
-    # Only texts of some group are moved, each once.
-    texts = written(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    tile = (apart.join(texts, "doc_id").groupBy(*group, "n_tiles", "tile")
+    several = members.groupBy("value").agg(tiles, F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least <> most")
+    apart = written(members.join(several.select("value", "n_tiles"), "value")
+                    .select("value", "n_tiles", F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"), "doc_id", "class_id"), "apart")
+    tile = (apart.join(sketches, "doc_id").join(texts, "doc_id").groupBy("value", "n_tiles", "tile")
             .agg(F.collect_list(F.struct("class_id", "sketch", "text")).alias("texts"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))))
-    met = tile.groupBy(*group, F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")).agg(F.collect_list("texts").alias("tiles"))
+    met = tile.groupBy("value", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y")).agg(F.collect_list("texts").alias("tiles"))
     # A tile may be empty; one that met such a tile has nothing to compare.
     met = met.where("x = y or size(tiles) = 2")
-    return written(met.select("band", "tiles").mapInArrow(run, "a long, b long"), "class-links")
+    return written(met.select("value", "tiles").mapInArrow(run, "a long, b long"), "class-links")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,7 +266,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     docs = text_rows(docs, id_col, text_col).select(F.col("doc_id").alias("given"), F.coalesce("doc_id", from_text).alias("doc_id"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE_BYTES):
             text = part.column("text")
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("given", "doc_id", "digest")), pc.utf8_length(text), order_sketches(text)],
                                              ["given", "doc_id", "digest", "size", "sketch"])
@@ -254,13 +275,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
                        .mapInArrow(run, "given long, doc_id long, digest binary, size int, sketch array<long>"), "sketches")
     one = written(sketched.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "sketch")).alias("first"), F.count("*").alias("copies"))
                   .select("digest", "copies", "first.*"), "texts")
-    members = with_leaders(one.select("doc_id", "size", F.posexplode("sketch").alias("band", "value")))
+    members = with_leaders(one.select("doc_id", "size", F.explode(F.array_distinct("sketch")).alias("value")))
     rest = members.where("doc_id <> leader")
-    led = rest.select(F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
-    classes = written(components(confirmed(led, docs.select("doc_id", "text"), similarity)), "classes")
+    texts = dealt_out(docs.select("doc_id", "text"))
+    classes = written(components(confirmed(rest.select("leader", "doc_id").distinct(), texts, similarity)), "classes")
     known = F.coalesce("class_id", "doc_id").alias("class_id")
     classes = written(one.select("doc_id").join(classes, "doc_id", "left").select("doc_id", known), "known")
-    texts = docs.select("doc_id", "text").join(one.select("doc_id", "sketch"), "doc_id")
-    wholes = components(class_links(rest.join(classes, "doc_id"), texts, similarity)).toDF("class_id", "whole")
+    wholes = components(class_links(rest.join(classes, "doc_id"), one.select("doc_id", "sketch"), texts, similarity)).toDF("class_id", "whole")
     named = one.join(classes.join(wholes, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id")), "doc_id")
     return sketched.select(F.col("given").alias("doc_id"), "digest").join(named.drop("doc_id"), "digest").select("doc_id", "class_id", "copies")

@@ -200,7 +200,10 @@ def shared_anchors(messages: list[bytes]) -> tuple[list[bytes], bytes]:
     keys = [np.frombuffer(m, "<u8") for m in messages]
     every = np.sort(np.concatenate([k & ~np.uint64(1) for k in keys] + [k[k & np.uint64(1) > 0] & ~np.uint64(1) for k in keys]))
     twice = np.unique(every[1:][every[1:] == every[:-1]])
-    return [np.packbits(np.isin(k & ~np.uint64(1), twice)).tobytes() for k in keys], b""
+    # Both sides are sorted; the last entry is no anchor and ends the search.
+    twice = np.append(twice, np.uint64(2**64 - 1))
+    keys = [k & ~np.uint64(1) for k in keys]
+    return [np.packbits(twice[np.searchsorted(twice, k)] == k).tobytes() for k in keys], b""
 
 
 def questions(buckets: int) -> tuple[Callable[[dict], Iterator[tuple[int, bytes]]], Callable[[dict], Iterator[tuple[int, bytes]]]]:

@@ -46,6 +46,8 @@ TILE_TEXTS = 500
 TILE_CHARACTERS = 4 << 20
 #: Words are counted by so many remainders of their hashes.
 BINS = 512
+#: A first look adds up so many neighbouring bins.
+COARSE = 16
 #: Texts without an id are told apart by numbers from here on, so that any usual id is smaller.
 NO_ID = 1 << 62
 FACTORS = mixed(np.arange(1000, 1000 + FUNCTIONS)) | np.uint64(1)
@@ -133,7 +135,10 @@ def banded_distance(a: list[str], b: list[str], most: int) -> int:
 
 def alike(a: str, b: str, similarity: float) -> bool:
     """Whether the words of two texts align: one minus edits over the longer one's words reaches ``similarity``."""
-    a, b = WORD.findall(a), WORD.findall(b)
+    return aligned(WORD.findall(a), WORD.findall(b), similarity)
+
+
+def aligned(a: list[str], b: list[str], similarity: float) -> bool:
     most = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
     return banded_distance(a, b, most) <= most
 
@@ -164,26 +169,34 @@ def confirmed(led: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return written(both.select(F.col("leader").alias("a"), F.col("doc_id").alias("b"), "led_by", "text").mapInArrow(run, "a long, b long"), "links")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """The smallest id that each id of the edges (a, b) is connected with: doc_id, class_id.
-
-    Edges are turned towards the smallest neighbour until every class is a star.
-    """
+def turned(edges: DataFrame) -> DataFrame:
+    """One round of turning the edges (a, b) towards the smallest neighbour."""
     def least(e: DataFrame, keep_larger: bool) -> DataFrame:
         best = e.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         moved = e.join(best, "a")
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if keep_larger else \
             moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(best.select("a", F.col("m").alias("b")))
-        return moved.where("a <> b").distinct()
+        return moved.where("a <> b")
+
+    return written(least(least(edges.union(edges.select("b", "a")), True), False).distinct(), "edges")
+
 
-    edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
-    before = None
+def downward(edges: DataFrame) -> DataFrame:
+    """Different edges (a, b), each from its larger end."""
+    return written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """The smallest id that each id of the edges (a, b) is connected with: doc_id, class_id.
+
+    Edges are turned towards the smallest neighbour until every class is a star.
+    """
+    edges, before = downward(edges), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("class_id")).union(edges.select("b", "b").distinct())
-        before = state
-        edges = written(least(least(edges.union(edges.select("b", "a")), True), False), "edges")
+        before, edges = state, turned(edges)
 
 
 def with_leaders(members: DataFrame) -> DataFrame:
@@ -205,18 +218,26 @@ def connected(texts: list[dict], others: list[dict], value: int, similarity: flo
     size = np.diff(words.first)
     bags = np.bincount(words.text_of() * BINS + (words.hashes() % np.uint64(BINS)).astype(np.int64), minlength=len(rows) * BINS)
     bags = bags.reshape(-1, BINS).astype(np.int32)
+    coarse = bags.reshape(len(rows), -1, COARSE).sum(2, dtype=np.int32)
     sketch, class_id = np.array([r["sketch"] for r in rows]), np.array([r["class_id"] for r in rows])
+
+    def allowed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.floor((1 - similarity) * np.maximum(a, b) + 1e-9)
+
     found = []
     for i in range(len(texts)):
         j = np.arange(len(texts) if others else i + 1, len(rows))
         j = j[class_id[j] != class_id[i]]
-        longer = np.maximum(size[j], size[i])
-        # Each edit changes the words that two texts have in common by one at most.
-        edits = longer - np.minimum(bags[j], bags[i]).sum(1)
-        near = np.flatnonzero(edits <= np.floor((1 - similarity) * longer + 1e-9))
+        # Each edit changes the length, and the words that two texts have in common, by one at most.
+        j = j[np.abs(size[j] - size[i]) <= allowed(size[j], size[i])]
+        for counts in (coarse, bags):
+            edits = np.maximum(size[j], size[i]) - np.minimum(counts[j], counts[i]).sum(1)
+            near = edits <= allowed(size[j], size[i])
+            j, edits = j[near], edits[near]
         here = sketch[i][sketch[i] < value]
-        near = near[~np.isin(sketch[j[near]], here).any(1)]
-        found += zip((edits[near] / longer[near]).tolist(), [i] * len(near), j[near].tolist())
+        first = ~np.isin(sketch[j], here).any(1)
+        j, edits = j[first], edits[first]
+        found += zip((edits / np.maximum(size[j], size[i])).tolist(), [i] * len(j), j.tolist())
     root = {c: c for c in class_id.tolist()}
 
     def whole(c: int) -> int:
@@ -224,9 +245,15 @@ def connected(texts: list[dict], others: list[dict], value: int, similarity: flo
             root[c] = c = root[root[c]]
         return c
 
+    split: dict[int, list[str]] = {}
     for _, i, j in sorted(found):
         a, b = whole(rows[i]["class_id"]), whole(rows[j]["class_id"])
-        if a != b and alike(rows[i]["text"], rows[j]["text"], similarity):
+        if a == b:
+            continue
+        for k in (i, j):
+            if k not in split:
+                split[k] = WORD.findall(rows[k]["text"])
+        if aligned(split[i], split[j], similarity):
             root[a] = b
             yield a, b
 
@@ -278,9 +305,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id"
     members = with_leaders(one.select("doc_id", "size", F.explode(F.array_distinct("sketch")).alias("value")))
     rest = members.where("doc_id <> leader")
     texts = dealt_out(docs.select("doc_id", "text"))
-    classes = written(components(confirmed(rest.select("leader", "doc_id").distinct(), texts, similarity)), "classes")
-    known = F.coalesce("class_id", "doc_id").alias("class_id")
-    classes = written(one.select("doc_id").join(classes, "doc_id", "left").select("doc_id", known), "known")
-    wholes = components(class_links(rest.join(classes, "doc_id"), one.select("doc_id", "sketch"), texts, similarity)).toDF("class_id", "whole")
-    named = one.join(classes.join(wholes, "class_id", "left").select("doc_id", F.coalesce("whole", "class_id").alias("class_id")), "doc_id")
+    links = confirmed(rest.select("leader", "doc_id").distinct(), texts, similarity)
+    # Two rounds give nearly all texts of a class one name, which spares comparisons; the last step joins what is left.
+    named = turned(turned(downward(links))).groupBy("a").agg(F.min("b").alias("class_id")).withColumnRenamed("a", "doc_id")
+    names = written(one.select("doc_id").join(named, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")), "names")
+    more = class_links(rest.join(names, "doc_id"), one.select("doc_id", "sketch"), texts, similarity)
+    classes = components(links.union(more).union(names))
+    named = one.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return sketched.select(F.col("given").alias("doc_id"), "digest").join(named.drop("doc_id"), "digest").select("doc_id", "class_id", "copies")

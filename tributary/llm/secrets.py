@@ -91,8 +91,20 @@ def scan(docs: DataFrame, repository: Column, owner: Column, id_col: str, text_c
     return rows.mapInArrow(run, f"doc_id long, repository string, owner string, spans array<{SPAN}>")
 
 
+def by_value(found: DataFrame) -> DataFrame:
+    """One row per candidate of scanned documents; a null repository or owner is one of its own."""
+    places = [F.coalesce(c, F.lit("")).alias(c) for c in ("repository", "owner")]
+    others = [c for c in found.columns if c == "row"]
+    return found.select(*others, *places, F.explode("spans").alias("s")).select(*others, "repository", "owner", "s.*")
+
+
+def places_of_values(docs: DataFrame, repository: Column, owner: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Where the candidates of some documents stand: value (hashed), repository, owner, each once."""
+    return by_value(scan(docs, repository, owner, id_col, text_col)).select("value", "repository", "owner").distinct()
+
+
 def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners: int = 2, live_repositories: int = 5,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", elsewhere: DataFrame | None = None) -> DataFrame:
     """Find the secrets of every text: doc_id, spans (kind, start, end, n_repositories, n_owners, live).
 
     Assigned values, access keys and long hex strings are always reported.
@@ -100,16 +112,18 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, live_owners
     most ``live_owners`` owners, in at most ``live_repositories`` repositories.
     ``live`` tells whether a span's value stands in so few places,
     unless it is a usual placeholder.  Positions
-    are code points, ends exclusive.  Null and empty texts give no spans; a
+    are code points, ends exclusive.  ``elsewhere`` has further places, from
+    ``places_of_values``, that count as well: those of a corpus from which
+    copies have been removed since.  Null and empty texts give no spans; a
     null repository or owner counts as one of its own; repeated rows are
     reported as often as they occur.
     """
     found = written(scan(docs, repository, owner, id_col, text_col)
                     .withColumn("row", F.monotonically_increasing_id()), "candidates")
-    each = found.select("row", F.coalesce("repository", F.lit("")).alias("repository"),
-                        F.coalesce("owner", F.lit("")).alias("owner"), F.explode("spans").alias("s")).select("row", "repository", "owner", "s.*")
+    each = by_value(found)
     # Distinct places first: these combine within each task, so a value that is everywhere stays small.
-    places = each.groupBy("value", "repository", "owner").agg(F.lit(1).alias("here"))
+    held = each.select("value", "repository", "owner")
+    places = (held if elsewhere is None else held.union(elsewhere)).groupBy("value", "repository", "owner").agg(F.lit(1).alias("here"))
     spread = (places.groupBy("value", "owner").agg(F.count("*").alias("n"))
               .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count("*").alias("n_owners")))
     live = F.col("possible") & (F.col("n_owners") <= live_owners) & (F.col("n_repositories") <= live_repositories)

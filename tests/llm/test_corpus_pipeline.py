@@ -27,12 +27,33 @@ def test_one_row_of_each_class_is_kept(spark):
     assert Counter((r["doc_id"], r["text"]) for r in out.collect()) == Counter([(1, a), (None, b), (5, c), (None, d)])
 
 
-def test_later_stages_keep_the_number_of_rows(spark):
+def test_later_stages_keep_the_number_of_rows(spark, tmp_path):
     shared, own = words(10, 60), words(11, 60)
     docs = table(spark, [(1, shared), (2, f"{own} {shared}"), (2, f"{own} {shared}"), (None, f"{shared} end")])
     out = corpus_pipeline.cut_repeats(spark, docs, "").collect()
     assert Counter(r["doc_id"] for r in out) == {1: 1, 2: 2, None: 1}
     assert sum(shared in r["text"] for r in out) == 1 and all(r["n_chars"] == len(r["text"]) for r in out)
     docs = table(spark, [(1, f"password: {KEY}"), (1, f"password: {KEY}"), (None, f"password: {KEY}"), (3, "none")])
-    out = corpus_pipeline.hide_secrets(spark, docs, "").collect()
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.hide_secrets(spark, docs, str(tmp_path)).collect()
     assert Counter((r["doc_id"], r["text"]) for r in out) == {(1, "[assign]"): 2, (None, "[assign]"): 1, (3, "none"): 1}
+
+
+def test_an_example_that_many_sites_hold_stays(spark, tmp_path):
+    # Made up for the test: all sites copy the first token, and one holds the second.
+    rows = [(i, f"{words(20, 60)} token = {KEY}", f"site{i}") for i in range(12)] + [(50, f"{words(21, 60)} token = {KEY[::-1]}", "site1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select("*", F.lit("en").alias("lang"), F.length("text").alias("n_chars"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path))
+    out = {r["doc_id"]: r["text"] for r in corpus_pipeline.hide_secrets(spark, kept, str(tmp_path)).collect()}
+    assert out == {0: rows[0][1], 50: f"{words(21, 60)} [assign]"}
+
+
+def test_stages_take_clashing_columns_and_empty_tables(spark, tmp_path):
+    docs = table(spark, [(1, words(30, 80)), (2, None), (3, words(31, 80) + words(30, 80))])
+    docs = docs.select("*", *[F.lit(c).alias(c) for c in ("row", "doc", "kept", "cut", "class_id", "stats", "removed", "_secrets")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_repeats, corpus_pipeline.hide_secrets):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and out.where("kept = 'kept' and row = 'row'").count() == 3
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

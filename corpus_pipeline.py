@@ -31,33 +31,53 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add _row, which no two rows share even if their ids are equal or null; it follows the order of the ids."""
+    """The documents as row, text and doc (all other columns).
+
+    No two rows share their number, even if their ids are equal or null; numbers
+    follow the order of the ids.  As the other columns stay inside ``doc``, none can
+    clash with those that a stage adds.
+    """
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("doc")
+    return written(ordered.select(F.monotonically_increasing_id().alias("row"), "text", others), "rows")
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns that ``docs`` had before it was numbered."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each class of near copies, that with the smallest id; null ids come last."""
+    """Keep one row of each class of near copies, that with the smallest id; null ids come last.
+
+    Null and empty texts are one class.
+    """
     rows = numbered(docs)
-    first = near_copies.near_copies(rows, id_col="_row").where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    first = near_copies.near_copies(rows, id_col="row").where("doc_id = class_id").select(F.col("doc_id").alias("row"))
+    return restored(rows.join(first, "row", "left_semi"), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a text of which nothing is left stays as an empty one."""
     rows = numbered(docs)
-    left = repeats.remove_repeats(rows, whole_characters=True, id_col="_row").where(F.size("removed") > 0).select(
-        F.col("doc_id").alias("_cut"), F.decode("kept", "UTF-8").alias("_kept"))
-    joined = rows.join(left, F.col("_row") == F.col("_cut"), "left")
-    return with_text(joined.select(*docs.columns, "_cut", "_kept"), F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_kept"))).select(*docs.columns)
+    left = repeats.remove_repeats(rows, whole_characters=True, id_col="row").where(F.size("removed") > 0).select(
+        F.col("doc_id").alias("cut"), F.decode("kept", "UTF-8").alias("kept"))
+    joined = rows.join(left, F.col("row") == F.col("cut"), "left")
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("kept"))
+    return with_text(restored(joined.select("row", text.alias("text"), "doc"), docs), F.col("text"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put a placeholder in the place of every credential that looks live."""
-    rows = numbered(docs)
-    found = secrets.find_secrets(rows, F.concat_ws("/", "source", "lang"), F.col("source"), id_col="_row")
-    clean = secrets.redact_secrets(rows, found, id_col="_row").select(*docs.columns)
-    return with_text(clean, F.col("text"))
+    """Put a placeholder in the place of every credential that looks live.
+
+    Its places are counted in the folder's own documents as well: earlier stages
+    remove copies, and an example that many sites hold must not look like one
+    owner's secret because of that.
+    """
+    rows, raw = numbered(docs), jobs.documents(spark, folder)
+    places = secrets.places_of_values(raw, F.concat_ws("/", "source", "lang"), F.col("source"))
+    found = secrets.find_secrets(rows, F.concat_ws("/", "doc.source", "doc.lang"), F.col("doc.source"), id_col="row", elsewhere=places)
+    return with_text(restored(secrets.redact_secrets(rows, found, id_col="row"), docs), F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

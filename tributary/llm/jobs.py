@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import bpe, classifier, lengths, near_copies, ngram_model, packing, quality, repeats, secrets, warc
+from tributary.llm.tables import written
 
 
 def tokenizer_file() -> str:
@@ -61,7 +62,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens that each context limit keeps or cuts."""
-    return lengths.totals_by_limit(lengths.length_histogram(documents(spark, folder), tokenizer_file()))
+    # Stored, as the totals read it twice: texts are encoded once.
+    return lengths.totals_by_limit(written(lengths.length_histogram(documents(spark, folder), tokenizer_file()), "lengths"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,18 +63,6 @@ def layer_tables(raw: DataFrame, processed_at: dt.datetime,
     return out
 
 
-def batch_row_counts(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
-    """Rows each Silver (and Gold) table would receive from a parsed batch,
-    as one grouped count: (table, n_rows), tables with no rows absent."""
-    parts = []
-    for s in specs:
-        key = typed_fields(after(), s, "silver")[0]
-        parts.append(F.when((F.col("topic") == s.topic) & F.col("parsed") & F.col("has_after")
-                            & key.isNotNull(), F.lit(s.table)))
-    table = F.coalesce(*parts)
-    return (parsed.select(table.alias("table")).filter(F.col("table").isNotNull())
-            .groupBy("table").agg(F.count(F.lit(1)).alias("n_rows")))
-
 
 def replay_bronze(bronze: DataFrame, start=None, end=None,
                   specs: tuple[TableSpec, ...] = RETAIL,
@@ -105,12 +93,6 @@ def layer_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]])
     return union.groupBy("layer", "table_name").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def write_batch_tables(raw: DataFrame, root: str, processed_at: dt.datetime,
-                       specs: tuple[TableSpec, ...] = RETAIL) -> None:
-    """Batch form of the stream job: write all seven tables from ``raw``."""
-    for layer, table, df in layer_tables(raw, processed_at, specs):
-        lake.layer_append(df, root, layer, table)
-
 
 def subscribed_records(spark: SparkSession, folder: str, pattern: str = SUBSCRIPTION) -> DataFrame:
     return subscribe(read_records(spark, folder), pattern)

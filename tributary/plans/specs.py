@@ -122,10 +122,3 @@ SALESORDER = TableSpec(
 
 RETAIL = (CUSTOMER, PRODUCT, SALESORDER)
 ENTITY_TOPICS = tuple(s.topic for s in RETAIL)
-
-
-def spec_for_topic(topic: str) -> TableSpec:
-    for s in RETAIL:
-        if s.topic == topic:
-            return s
-    raise KeyError(topic)

@@ -28,16 +28,6 @@ def snapshot_to_changes(df: DataFrame, table: str, keys: list[str] | None,
                      key.alias("row_key"), row.alias("after_json"))
 
 
-def snapshot_envelopes(df: DataFrame, table: str, keys: list[str] | None,
-                       lsn: int, ts_ms: int, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Snapshot records as broker records (key, value JSON envelope, topic)."""
-    changes = snapshot_to_changes(df, table, keys, prefix)
-    env = F.concat(F.lit('{"before":null,"after":'), F.col("after_json"),
-                   F.lit(f',"source":{{"lsn":{lsn},"ts_ms":{ts_ms},"snapshot":"true","table":"{table}"}},'
-                         f'"op":"r","ts_ms":{ts_ms},"transaction":null}}'))
-    return changes.select(F.col("row_key").cast("binary").alias("key"),
-                          env.cast("binary").alias("value"), "topic")
-
 
 def diff_to_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Net changes between two snapshots keyed by ``keys``.

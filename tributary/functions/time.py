@@ -21,6 +21,12 @@ def utc_day_of_millis(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def utc_month_of_millis(ms: Column) -> Column:
+    """UTC calendar month of epoch milliseconds, as a number such as 202604."""
+    day = utc_day_of_millis(ms)
+    return F.year(day) * 100 + F.month(day)
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -159,6 +159,20 @@ def value_periods(events: DataFrame, key: str, value: str,
                       F.timestamp_millis("next_source_ts_ms").alias("valid_to"))
 
 
+def value_names(specs: tuple[TableSpec, ...]) -> list[str]:
+    """The state columns of all tables, without their keys."""
+    return [c for s in specs for c in state_columns(s) if c not in key_columns(s)]
+
+
+def typed_changes(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> DataFrame:
+    """Change events of several tables with the columns of all of them; those of other tables are NULL."""
+    ev = change_events(parsed, specs)
+    typed = ev.select(*ROW_KEY, *[F.col(c) for c in ORDER], "op",
+                      *[F.when(F.col("topic") == s.topic, col) for s in specs
+                        for col in typed_fields(after(), s, "state", skip_key=True)])
+    return typed.toDF(*ROW_KEY, *ORDER, "op", *value_names(specs))
+
+
 def current_states(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> dict[str, DataFrame]:
     """Current rows of several tables from one pass over the feed.
 
@@ -168,12 +182,7 @@ def current_states(parsed: DataFrame, specs: tuple[TableSpec, ...]) -> dict[str,
     aggregate, and the tables' plans reuse its shuffle instead of each
     re-reading the feed.
     """
-    ev = change_events(parsed, specs)
-    names = [c for s in specs for c in state_columns(s) if c not in key_columns(s)]
-    typed = ev.select("topic", "key_id", "line_item", *[F.col(c) for c in ORDER], "op",
-                      *[F.when(F.col("topic") == s.topic, col) for s in specs
-                        for col in typed_fields(after(), s, "state", skip_key=True)])
-    typed = typed.toDF("topic", "key_id", "line_item", *ORDER, "op", *names)
+    typed, names = typed_changes(parsed, specs), value_names(specs)
     payload = F.struct(*[F.col(c) for c in ORDER], F.col("op"), *[F.col(n) for n in names])
     winners = typed.groupBy("topic", "key_id", "line_item").agg(F.max(payload).alias("_w"))
     shared = winners.select(F.inline(F.array(F.struct("topic", "key_id", "line_item", "_w"))))

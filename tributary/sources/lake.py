@@ -36,9 +36,14 @@ def batch_write(df: DataFrame, root: str, layer: str, table: str, run_id: str,
     other runs are left alone.  Use a ``run_id`` that is stable for one
     stream checkpoint and differs between checkpoints.
     """
-    path = layer_path(root, layer, table)
     tagged = df.withColumn("run_id", F.lit(run_id)).withColumn("epoch_id", F.lit(int(epoch_id)))
-    (tagged.write.format(fmt).mode("overwrite")
+    return replace_batches(tagged, root, layer, table, fmt)
+
+
+def replace_batches(df: DataFrame, root: str, layer: str, table: str, fmt: str = "parquet") -> str:
+    """Write rows that carry their ``run_id`` and ``epoch_id``; each batch among them replaces its earlier copy."""
+    path = layer_path(root, layer, table)
+    (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*BATCH_COLUMNS).save(path))
     return path

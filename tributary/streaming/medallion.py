@@ -24,6 +24,7 @@ checkpoint, new for a new checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import traceback
 from dataclasses import dataclass, field
@@ -66,17 +67,25 @@ def stream_run_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(first)["id"]
 
 
-def typed_batch(raw: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
+def typed_batch(raw: DataFrame, specs: tuple[TableSpec, ...] = RETAIL, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw record holding, per table, its typed Silver columns as a
-    struct (NULL when the record does not produce a row of that table)."""
-    parsed = parse_envelope(raw.select("topic", "value"), keep=["topic"])
+    struct (NULL when the record does not produce a row of that table), after the columns in ``keep``."""
+    parsed = parse_envelope(raw.select("topic", "value", *keep), keep=["topic", *keep])
     cols = []
     for s in specs:
         row = F.struct(*typed_fields(after(), s, "silver"))
         ok = ((F.col("topic") == s.topic) & F.col("parsed") & F.col("has_after")
               & row[s.required("silver")].isNotNull())
         cols.append(F.when(ok, row).alias(s.table))
-    return parsed.select(*cols)
+    return parsed.select(*keep, *cols)
+
+
+def layer_rows(typed: DataFrame, spec: TableSpec, layer: str, processed_at: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of one Silver or Gold table in a typed batch."""
+    part = typed.filter(F.col(spec.table).isNotNull()).select(*keep, f"{spec.table}.*")
+    if layer == "silver":
+        return part.withColumn("processed_at", utc_instant(processed_at))
+    return part.select(*keep, *[F.col(f.silver).alias(f.gold) for f in spec.fields if f.silver and f.gold])
 
 
 @dataclass
@@ -130,11 +139,7 @@ class MedallionSink:
                     if n == 0:
                         rows.append((layer, table, 0, "skipped_empty", None))
                         continue
-                    part = typed.filter(F.col(s.table).isNotNull()).select(f"{s.table}.*")
-                    out = (part.withColumn("processed_at", utc_instant(processed_at))
-                           if layer == "silver" else
-                           part.select(*[F.col(f.silver).alias(f.gold)
-                                         for f in s.fields if f.silver and f.gold]))
+                    out = layer_rows(typed, s, layer, processed_at)
                     try:
                         self._write(out, layer, table, epoch_id)
                         rows.append((layer, table, n, "written", None))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import jobs, near_copies, packing, quality, repeats, secrets
-from tributary.llm.tables import written
+from tributary.llm.tables import settled, written
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
@@ -53,15 +53,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Null and empty texts are one class.
     """
     rows = numbered(docs)
-    first = near_copies.near_copies(rows, id_col="row").where("doc_id = class_id").select(F.col("doc_id").alias("row"))
+    first = settled(lambda: near_copies.near_copies(rows, id_col="row").where("doc_id = class_id").select(F.col("doc_id").alias("row")), "first-copies")
     return restored(rows.join(first, "row", "left_semi"), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a text of which nothing is left stays as an empty one."""
     rows = numbered(docs)
-    left = repeats.remove_repeats(rows, whole_characters=True, id_col="row").where(F.size("removed") > 0).select(
-        F.col("doc_id").alias("cut"), F.decode("kept", "UTF-8").alias("kept"))
+    left = settled(lambda: repeats.remove_repeats(rows, whole_characters=True, id_col="row").where(F.size("removed") > 0).select(
+        F.col("doc_id").alias("cut"), F.decode("kept", "UTF-8").alias("kept")), "cut-texts")
     joined = rows.join(left, F.col("row") == F.col("cut"), "left")
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.col("kept"))
     return with_text(restored(joined.select("row", text.alias("text"), "doc"), docs), F.col("text"))

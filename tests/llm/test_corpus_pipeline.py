@@ -1,9 +1,13 @@
+import os
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tributary.llm import near_copies
+from tributary.llm.tables import settled, written
+from tributary.session import work_root
 
 # Made up for the tests: not a real credential.
 KEY = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
@@ -57,3 +61,15 @@ def test_stages_take_clashing_columns_and_empty_tables(spark, tmp_path):
         out = stage(spark, docs, str(tmp_path))
         assert out.columns == docs.columns and out.where("kept = 'kept' and row = 'row'").count() == 3
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_tables_written_on_the_way_are_removed(spark):
+    docs = table(spark, [(i, words(i // 2, 80)) for i in range(8)])
+    mine = written(docs, "mine")
+    runs = f"{work_root(spark)}/runs".removeprefix("file:")
+    before, tables = set(os.listdir(runs)), spark.catalog.listTables()
+    classes = settled(lambda: near_copies.near_copies(mine), "classes")
+    [left] = set(os.listdir(runs)) - before
+    assert left.startswith("classes-") and before <= set(os.listdir(runs)) and spark.catalog.listTables() == tables
+    assert {(r["doc_id"], r["class_id"]) for r in classes.collect()} == {(i, i // 2 * 2) for i in range(8)}
+    assert mine.count() == 8

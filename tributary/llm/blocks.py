@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import slices, text_rows, written
+from tributary.llm.tables import new_table_dir, slices, text_rows, written
 from tributary.llm.words import text_bytes
-from tributary.session import new_run_dir
 
 BLOCK_BYTES = 2 << 20
 NO_ID = 2**63 - 1
@@ -52,8 +51,7 @@ def store_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ids.astype("<i8").tobytes(), np.diff(at).astype("<i8").tobytes(), pa.compress(data.tobytes(), "zstd", asbytes=True))], ["ids", "sizes", "text"])
 
     rows = text_rows(docs, id_col, text_col).mapInArrow(run, "ids binary, sizes binary, text binary")
-    path = new_run_dir(spark, "blocks")
-    name = "blocks_" + path.rpartition("-")[2]
+    path, name = new_table_dir(spark, "blocks", "blocks")
     (rows.withColumn("block", F.monotonically_increasing_id()).write.option("path", path)
      .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
     return spark.table(name)

@@ -29,9 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.tables import slices, text_rows, written
+from tributary.llm.tables import new_table_dir, slices, text_rows, written
 from tributary.llm.words import mixed, shingles, stirred, words_of
-from tributary.session import new_run_dir
 
 SHINGLE_WORDS = 5
 FUNCTIONS = 7
@@ -146,8 +145,8 @@ def aligned(a: list[str], b: list[str], similarity: float) -> bool:
 def dealt_out(texts: DataFrame) -> DataFrame:
     """Write texts (doc_id, text) in buckets by id, so that joining ids to them moves only the ids."""
     spark = texts.sparkSession
-    path = new_run_dir(spark, "texts")
-    name, buckets = "texts_" + path.rpartition("-")[2], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = new_table_dir(spark, "texts", "texts")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (texts.repartition(buckets, "doc_id").dropDuplicates(["doc_id"]).write.option("path", path).option("compression", "zstd")
      .bucketBy(buckets, "doc_id").saveAsTable(name))
     return spark.table(name)

@@ -1,14 +1,16 @@
 """Stream jobs agree with the batch jobs; retries and failures are safe."""
 
+import pathlib
 import time
 
 from pyspark.sql import functions as F
 
-from tests.conftest import rows
+from tests.conftest import duck, envelope, records_df, rows
 from tributary.plans import layers, state
 from tributary.plans.common import parsed_feed
 from tributary.plans import medallion as M
-from tributary.plans.specs import RETAIL
+from tributary.plans.specs import PRODUCT, RETAIL
+from tributary.sources.records import read_records
 from tributary.streaming import jobs, state as S
 from tributary.streaming.medallion import table_counts
 
@@ -86,12 +88,12 @@ def test_stream_dedup_matches_batch_identities(spark, small):
     assert rows(got.collect()) == rows(want.collect())
 
 
-def test_hourly_counts_total(spark, small):
-    got = S.stream_change_counts_hourly(spark, small)
-    recs = spark.read.parquet(f"{small}/cdc_records.parquet").filter(
-        F.col("topic").isin(*[s.topic for s in RETAIL]))
-    assert got.agg(F.sum("n_records")).first()[0] == recs.count()
-    assert got.filter(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+def test_hourly_counts_equal_sql(spark, odd):
+    want = duck(odd).execute("""
+        SELECT topic, date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end, count(*)
+        FROM cdc_records WHERE topic IN ('dbserver1.public.customer', 'dbserver1.public.product', 'dbserver1.public.salesorder') AND "timestamp" IS NOT NULL
+        GROUP BY ALL""").fetchall()
+    assert rows(S.stream_change_counts_hourly(spark, odd).collect()) == rows(want)
 
 
 def _split_feed(odd, tmp_path, parts=5):
@@ -118,8 +120,8 @@ def test_many_batches_any_order(spark, odd, tmp_path):
     assert rows(got.collect()) == rows(want.collect())
     cur = S.stream_current_state(spark, folder, max_files_per_trigger=1)
     assert rows(cur.collect()) == rows(state.current_product(spark, odd).collect())
-    merged = {r.table_name: r.n_rows for r in S.merge_current_tables(spark, folder, max_files_per_trigger=1).collect()}
-    assert merged["salesorder"] == lines.count()
+    merged = S.merge_stream(spark, folder, max_files_per_trigger=1)
+    assert rows(merged["salesorder"].collect()) == rows(lines.collect())
 
 
 def test_replay_without_bounds_equals_stream(spark, odd):
@@ -159,16 +161,43 @@ def test_tables_appear_with_their_first_row(spark, odd, tmp_path):
     assert epochs == {"dim_product": 1}
 
 
-def test_merge_epochs_and_retry(spark, odd, tmp_path):
-    from tributary.operators.envelope import entity_events, parse_envelope
-    from tributary.plans.specs import PRODUCT
-    from tributary.sources.records import read_records
+def test_a_retried_merge_changes_nothing(spark, odd, tmp_path):
     recs = read_records(spark, odd)
-    ev, keys, values = S._keyed(entity_events(parse_envelope(recs), PRODUCT), PRODUCT)
-    first, second = ev.filter(F.col("offset") % 2 == 0), ev.filter(F.col("offset") % 2 == 1)
-    path = str(tmp_path / "state")
-    S.merge_batch(spark, second, path, keys, values, 0, buckets=8)
-    S.merge_batch(spark, first, path, keys, values, 1, buckets=8)
-    S.merge_batch(spark, first, path, keys, values, 1, buckets=8)  # the retry of epoch 1
-    got = S.read_current(spark, path, keys, values)
+    sink = S.MergeSink(str(tmp_path / "state"), "unused", run_id="run")
+    sink(recs.where("offset % 2 = 1"), 0)
+    for _ in range(2):
+        sink(recs.where("offset % 2 = 0"), 1)
+    got = S.current_table(spark, sink.root, PRODUCT, RETAIL)
     assert rows(got.collect()) == rows(state.current_product(spark, odd).collect())
+
+
+def test_stopped_streams_resume(spark, odd, tmp_path):
+    """Each stream runs over a part of the feed, then over the rest from its checkpoint."""
+    jobs_and_wants = {
+        S.stream_current_state: state.current_product(spark, odd),
+        S.stream_daily_sales: S.stream_daily_sales(spark, odd),
+        S.stream_change_counts_hourly: S.stream_change_counts_hourly(spark, odd),
+    }
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    parts = sorted(pathlib.Path(_split_feed(odd, tmp_path, parts=3)).iterdir())
+    for part in parts:
+        (folder / part.name).write_bytes(part.read_bytes())
+        got = {job: job(spark, str(folder), str(tmp_path / job.__name__)) for job in jobs_and_wants}
+        merged = S.merge_stream(spark, str(folder), str(tmp_path / "merge"))
+    for job, want in jobs_and_wants.items():
+        assert rows(got[job].collect()) == rows(want.collect())
+    for name, job in [("customer", state.current_customer), ("product", state.current_product), ("salesorder", state.current_salesorder)]:
+        assert rows(merged[name].collect()) == rows(job(spark, odd).collect())
+
+
+def test_first_arrivals_are_kept_however_old(spark, tmp_path):
+    row = {"productid": 1, "name": "cup", "category": "kitchen", "price": 2.5}
+    day = 24 * 60
+    arrivals = [[("c", 1, 400)], [("u", 2, 401)], [("u", 2, 402), ("u", 3, 403)]]
+    for k, changes in enumerate(arrivals):
+        # Every change was committed on the first day; the second one comes twice.
+        recs = records_df(spark, [(PRODUCT.topic, envelope(op, row, lsn=lsn), 0, 10 * k + n, at * day) for n, (op, lsn, at) in enumerate(changes)])
+        recs.toPandas().to_parquet(tmp_path / f"cdc_records-{k}.parquet", coerce_timestamps="us")
+    got = S.stream_dedup_watermark(spark, str(tmp_path), max_files_per_trigger=1)
+    assert sorted(r.lsn for r in got.collect()) == [1, 2, 3]

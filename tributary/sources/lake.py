@@ -57,6 +57,12 @@ def read_layer(spark: SparkSession, root: str, layer: str, table: str,
     return df
 
 
+def read_batches(spark: SparkSession, root: str, layer: str, table: str, schema: str) -> DataFrame:
+    """A Parquet table written batch by batch, with the columns of ``schema``; empty while no batch has had a row."""
+    path, empty = layer_path(root, layer, table), spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if table_exists(spark, path) else empty
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -127,8 +127,18 @@ class SilverSink(BatchWriter):
             events.unpersist()
 
 
-def started(stream: DataFrame, sink: BatchWriter | Callable, checkpoint: str, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session for one stream that keeps its state in RocksDB; the caller's settings stay as they are."""
+    own = spark.newSession()
+    own.conf.set(STATE_STORE, ROCKSDB)
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        own.conf.set(name, spark.conf.get(name))
+    return own
+
+
+def started(stream: DataFrame, sink: BatchWriter | Callable, checkpoint: str, processing_time: str | None = None,
+            mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
 
 
@@ -142,11 +152,8 @@ def start_intake(records: DataFrame, root: str, pattern: str = SUBSCRIPTION, spe
 def start_silver(spark: SparkSession, root: str, specs: tuple[TableSpec, ...] = RETAIL, max_files_per_trigger: int | None = None,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start the second stream over the events staged so far; the state store is set for this stream alone."""
-    own = spark.newSession()
-    own.conf.set(STATE_STORE, ROCKSDB)
-    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     path = lake.layer_path(root, *VALID)
-    reader = own.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
+    reader = state_session(spark).readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     events = reader.parquet(path).drop(*lake.BATCH_COLUMNS).dropDuplicates(IDENTITY)

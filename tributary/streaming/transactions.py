@@ -33,7 +33,8 @@ from tributary.plans.specs import ENTITY_TOPICS, SALESORDER, SUBSCRIPTION, TRANS
 from tributary.session import new_run_dir
 from tributary.sources import lake
 from tributary.sources.records import RECORDS_TABLE, read_record_stream, subscribe
-from tributary.streaming.clean import ROCKSDB, STATE_STORE, BatchWriter, awaited, started
+from tributary.streaming.clean import BatchWriter, awaited, started, state_session
+from tributary.streaming.state import latest_schema
 
 CHANGES = ("changes", "latest")
 EVENTS = ("staged", "transaction_events")
@@ -44,7 +45,11 @@ UNFINISHED = ("transactions", "unfinished")
 SET_ASIDE = ("set_aside", "changes")
 TIME_LIMIT = dt.timedelta(hours=1)
 
+LINE = ["tx_id", *ROW_KEY]
 EVENT = ["tx_id", *ROW_KEY, "lsn", "op", "expected", "ended_at"]
+EVENT_SCHEMA = ("tx_id string, topic string, key_id long, line_item long, lsn long, op string, changed_at timestamp, "
+                "expected long, ended_at timestamp")
+PROGRESS_SCHEMA = "tx_id string, received long, expected long, ended_at timestamp, changed_at timestamp"
 VALUES = [c for c in state_columns(SALESORDER) if c not in key_columns(SALESORDER)]
 
 
@@ -67,7 +72,7 @@ class ChangeSink(BatchWriter):
         try:
             # Changes before counts: what counts as complete is then always there.
             lines = changes.where(F.col("topic") == SALESORDER.topic)
-            self.write(latest_events(lines, ["key_id", "line_item", "tx_id"], VALUES), CHANGES, epoch_id)
+            self.write(latest_events(lines, LINE, VALUES), CHANGES, epoch_id)
             events = changes.where(F.col("tx_id").isNotNull()).groupBy("tx_id", *ROW_KEY, "lsn", "op").agg(F.max("timestamp").alias("changed_at"))
             self.write(events.unionByName(end_records(raw).distinct(), allowMissingColumns=True), EVENTS, epoch_id)
             self.write(raw.agg(F.max("timestamp").alias("newest")), CLOCK, epoch_id)
@@ -92,11 +97,7 @@ def start_changes(records: DataFrame, root: str, processing_time: str | None = N
 
 def start_progress(spark: SparkSession, root: str, processing_time: str | None = None) -> StreamingQuery:
     """Start the second stream over the events staged so far; the state store is set for this stream alone."""
-    own = spark.newSession()
-    own.conf.set(STATE_STORE, ROCKSDB)
-    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    path = lake.layer_path(root, *EVENTS)
-    staged = own.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d").parquet(path)
+    staged = state_session(spark).readStream.schema(EVENT_SCHEMA).option("maxFileAge", "36500d").parquet(lake.layer_path(root, *EVENTS))
     checkpoint = f"{root}/_checkpoints/progress"
     return started(staged.drop(*lake.BATCH_COLUMNS).dropDuplicates(EVENT), ProgressSink(root, checkpoint), checkpoint, processing_time)
 
@@ -109,9 +110,9 @@ def transactions(spark: SparkSession, root: str, limit: dt.timedelta = TIME_LIMI
     record's time, is ``limit`` past the END record.  ``open``: no END record yet, and
     the last change is younger than ``limit``.  ``unannounced``: none, and it is older.
     """
-    newest = lake.read_layer(spark, root, *CLOCK).agg(F.max("newest")).first()[0]
-    late = F.lit(newest) - F.lit(limit)
-    totals = lake.read_layer(spark, root, *PROGRESS).groupBy("tx_id").agg(
+    [newest] = lake.read_batches(spark, root, *CLOCK, "newest timestamp").agg(F.unix_micros(F.max("newest"))).first()
+    late = F.timestamp_micros(F.lit(newest).cast("long")) - F.lit(limit)
+    totals = lake.read_batches(spark, root, *PROGRESS, PROGRESS_SCHEMA).groupBy("tx_id").agg(
         F.sum("received").alias("received"), F.max("expected").alias("expected"), F.min("ended_at").alias("ended_at"),
         F.max("changed_at").alias("changed_at"), F.count_if(F.col("ended_at").isNotNull() | F.col("expected").isNotNull()).alias("ends"))
     status = (F.when(F.col("received") >= F.col("expected"), "complete")
@@ -134,9 +135,9 @@ def publish_order_lines(spark: SparkSession, root: str, target: str, *, finished
 
     held = ["waiting", "timed_out"] + ([] if finished else ["open"])
     unfinished = written(transactions(spark, root, limit).where(F.col("status").isin(held)), UNFINISHED)
-    changes = lake.read_layer(spark, root, *CHANGES)
+    changes = lake.read_batches(spark, root, *CHANGES, f"tx_id string, {latest_schema((SALESORDER,))}")
     late = changes.join(unfinished.where("status = 'timed_out'"), "tx_id", "left_semi")
-    written(latest_events(late, ["key_id", "line_item", "tx_id"], VALUES), SET_ASIDE)
+    written(latest_events(late, LINE, VALUES), SET_ASIDE)
     # Changes outside transactions stay out of the join, where they would all share one key.
     whole = changes.where(F.col("tx_id").isNotNull()).join(unfinished, "tx_id", "left_anti")
     applied = changes.where(F.col("tx_id").isNull()).unionByName(whole)
@@ -148,7 +149,8 @@ def run_transactions(spark: SparkSession, folder: str, root: str | None = None,
     """Read all records that ``folder`` has gained since the last run on ``root``; returns ``root``."""
     root = root or new_run_dir(spark, "transactions")
     awaited(start_changes(read_record_stream(spark, folder, table, max_files_per_trigger=max_files_per_trigger), root))
-    awaited(start_progress(spark, root))
+    if lake.table_exists(spark, lake.layer_path(root, *EVENTS)):
+        awaited(start_progress(spark, root))
     return root
 
 

@@ -89,3 +89,14 @@ def test_a_bronze_failure_leaves_its_outcome(spark, odd, tmp_path):
 def test_broker_streams_start_with_the_first_record():
     options = broker_options("host:9092", "shop.*", 1000)
     assert (options["startingOffsets"], options["subscribePattern"], options["maxOffsetsPerTrigger"]) == ("earliest", "shop.*", "1000")
+
+
+def test_valid_records_reach_silver_and_rejects_quarantine(spark, odd, tmp_path):
+    checked = feed.validate_rows(spark, odd, str(tmp_path)).collect()
+    with_image = {(r.topic, r.partition, r.offset) for r in feed.parse_envelope_job(spark, odd).where("has_after").collect()}
+    for s in RETAIL:
+        silver = spark.read.parquet(f"{tmp_path}/silver/{s.table}")
+        want = sum(r.topic == s.topic and r.reason is None and (r.topic, r.partition, r.offset) in with_image for r in checked)
+        assert silver.count() == want > 0 and silver.where("processed_at is null").isEmpty()
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine/records")
+    assert rejects.count() == sum(r.reason is not None for r in checked) > 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions import json as J
-from tributary.functions.time import utc_day, utc_day_of_millis
+from tributary.functions.time import utc_day, utc_day_of_millis, utc_instant, utc_now
 from tributary.operators import changes as C
 from tributary.operators.envelope import (
     after, change_events, parse_envelope, record_outcome, typed_fields, validate_rows as _validate)
@@ -16,6 +16,8 @@ from tributary.plans.common import parsed_feed, write_table
 from tributary.plans.envelope_sql import CHANGE_EVENTS_CTE, ENVELOPE_CTE, VALIDATED_CTE
 from tributary.plans.specs import (
     ENTITY_TOPICS, PRODUCT, RETAIL, SUBSCRIPTION, TRANSACTION_TOPIC)
+from tributary.session import new_run_dir
+from tributary.sources.lake import layer_append
 from tributary.sources.records import RECORD_COLUMNS, read_records, route_topic as _route, subscribe
 
 CHANGE_KINDS = ("c", "u", "d")
@@ -51,22 +53,25 @@ def after_image(spark: SparkSession, folder: str, topic: str = PRODUCT.topic) ->
     return pairs.select("partition", "offset", "op", "p.field", "p.value")
 
 
-def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Route entity-topic records: valid ones to the Silver tables, rejects to quarantine.
+def validate_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Route entity-topic records: valid ones to the Silver tables below ``root``, rejects to ``quarantine/records``.
 
-    The feed is parsed once into a staged table, from which both outputs are
+    The feed is parsed once, into ``staged/validated``, from which the tables are
     written.  Returns each record (tombstones aside) with its reject reason,
     NULL where it is valid.
     """
+    root = root or new_run_dir(spark, "validated")
     parsed = parsed_feed(spark, folder, ["topic", "partition", "offset", "timestamp"])
     valid = F.col("reason").isNull() & F.col("has_after")
     images = [F.when(valid & (F.col("topic") == s.topic), F.struct(*typed_fields(after(), s, "silver"))).alias(s.table) for s in RETAIL]
     text = F.when(F.col("reason").isNotNull(), F.make_valid_utf8(J.value_text(F.col("value")))).alias("value_text")
-    staged = write_table(spark, _validate(parsed).select("topic", "partition", "offset", "timestamp", "reason", text, *images), "validated")
+    checked = _validate(parsed).select("topic", "partition", "offset", "timestamp", "reason", text, *images)
+    staged = spark.read.schema(checked.schema).parquet(layer_append(checked, root, "staged", "validated"))
     for s in RETAIL:
-        write_table(spark, staged.where(F.col(s.table).isNotNull()).select(f"{s.table}.*"), f"valid_{s.silver_table}")
-    write_table(spark, staged.where(F.col("reason").isNotNull())
-                .select("topic", "partition", "offset", "timestamp", "reason", "value_text"), "quarantine")
+        rows = staged.where(F.col(s.table).isNotNull()).select(f"{s.table}.*")
+        layer_append(rows.withColumn("processed_at", utc_instant(utc_now())), root, "silver", s.silver_table)
+    layer_append(staged.where(F.col("reason").isNotNull())
+                 .select("topic", "partition", "offset", "timestamp", "reason", "value_text"), root, "quarantine", "records")
     return staged.select("topic", "partition", "offset", "reason")
 
 

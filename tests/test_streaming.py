@@ -96,6 +96,13 @@ def test_hourly_counts_equal_sql(spark, odd):
     assert rows(S.stream_change_counts_hourly(spark, odd).collect()) == rows(want)
 
 
+def test_a_feed_may_be_a_folder_of_files(spark, odd, tmp_path):
+    read_records(spark, odd).repartition(3, "offset").write.parquet(f"{tmp_path}/cdc_records.parquet")
+    folder, want = str(tmp_path), _batch_counts(spark, odd)
+    written = {(r.layer, r.table_name): r.n_rows for r in jobs.batch_metrics(spark, folder).collect()}
+    assert written == want
+
+
 def _split_feed(odd, tmp_path, parts=5):
     """The odd feed split into files whose order scrambles arrival order."""
     import pyarrow.parquet as pq

@@ -83,7 +83,8 @@ def layer_counts(spark: SparkSession, root: str, tables: list[tuple[str, str]])
     for layer, table in tables:
         path = lake.layer_path(root, layer, table)
         if lake.table_exists(spark, path):
-            parts.append(spark.read.parquet(path).select(
+            # A table whose batches had no rows has no file to take a schema from.
+            parts.append(spark.read.schema("epoch_id bigint").parquet(path).select(
                 F.lit(layer).alias("layer"), F.lit(table).alias("table_name")))
     if not parts:
         return spark.createDataFrame([], "layer string, table_name string, n_rows bigint")

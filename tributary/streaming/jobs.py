@@ -17,8 +17,8 @@ from tributary.functions.time import utc_now
 from tributary.plans.medallion import BRONZE_TABLE
 from tributary.session import new_run_dir
 from tributary.sources import lake
-from tributary.sources.records import RECORDS_TABLE, read_record_stream
-from tributary.streaming.medallion import MedallionSink, start_medallion_stream, table_counts
+from tributary.sources.records import RECORD_SCHEMA, RECORDS_TABLE, read_record_stream
+from tributary.streaming.medallion import METRICS_SCHEMA, MedallionSink, start_medallion_stream, table_counts
 
 
 def run_medallion(spark: SparkSession, folder: str, root: str | None = None, *,
@@ -49,13 +49,18 @@ def medallion_stream(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze table after the stream: every subscribed record, unparsed."""
     root, _ = run_medallion(spark, folder)
-    return lake.read_layer(spark, root, "bronze", BRONZE_TABLE)
+    return lake.read_batches(spark, root, "bronze", BRONZE_TABLE, RECORD_SCHEMA)
+
+
+def write_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded outcome of every table write; empty while no batch has run."""
+    return lake.read_batches(spark, root, "_meta", "batch_metrics", METRICS_SCHEMA)
 
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written to each table in each micro-batch epoch, with the outcome."""
     root, _ = run_medallion(spark, folder)
-    return spark.read.parquet(lake.layer_path(root, "_meta", "batch_metrics")).select(
+    return write_outcomes(spark, root).select(
         "run_id", "epoch_id", "layer", "table_name", "n_rows", "status", "error")
 
 
@@ -63,7 +68,7 @@ def skip_empty(spark: SparkSession, folder: str) -> DataFrame:
     """Per epoch and table: whether the write ran or was skipped for having no
     rows, and whether the table exists after the run."""
     root, _ = run_medallion(spark, folder)
-    metrics = spark.read.parquet(lake.layer_path(root, "_meta", "batch_metrics"))
+    metrics = write_outcomes(spark, root)
     exists = {(r.layer, r.table_name) for r in table_counts(spark, root).collect()}
     present = F.struct(F.col("layer"), F.col("table_name")).isin(
         *[F.struct(F.lit(a), F.lit(b)) for a, b in sorted(exists)]) if exists else F.lit(False)
@@ -76,7 +81,7 @@ def isolate_failures(spark: SparkSession, folder: str,
     """Run with one Gold sink unavailable and errors set to continue: every
     other sink still writes, and each sink's outcome is recorded."""
     root, sink = run_medallion(spark, folder, on_error="continue", fail_tables=frozenset(failing))
-    return spark.read.parquet(lake.layer_path(root, "_meta", "batch_metrics")).select(
+    return write_outcomes(spark, root).select(
         "epoch_id", "layer", "table_name", "n_rows", "status", "error")
 
 

@@ -103,6 +103,17 @@ def test_a_feed_may_be_a_folder_of_files(spark, odd, tmp_path):
     assert written == want
 
 
+def test_bronze_of_a_folder_feed(spark, odd, tmp_path):
+    read_records(spark, odd).repartition(3, "offset").write.parquet(f"{tmp_path}/cdc_records.parquet")
+    assert rows(jobs.bronze_append(spark, str(tmp_path)).collect()) == rows(M.subscribed_records(spark, odd).collect())
+
+
+def test_bronze_of_an_empty_feed_is_empty(spark, tmp_path):
+    records_df(spark, []).write.parquet(f"{tmp_path}/cdc_records.parquet")
+    assert jobs.bronze_append(spark, str(tmp_path)).collect() == []
+    assert jobs.medallion_stream(spark, str(tmp_path)).collect() == []
+
+
 def _split_feed(odd, tmp_path, parts=5):
     """The odd feed split into files whose order scrambles arrival order."""
     import pyarrow.parquet as pq

@@ -118,6 +118,10 @@ def test_outcomes_of_failures_without_a_feed(spark, tmp_path):
     assert jobs.isolate_failures(spark, str(tmp_path)).collect() == []
 
 
+def test_skipped_writes_without_a_feed(spark, tmp_path):
+    assert jobs.skip_empty(spark, str(tmp_path)).collect() == []
+
+
 def _split_feed(odd, tmp_path, parts=5):
     """The odd feed split into files whose order scrambles arrival order."""
     import pyarrow.parquet as pq

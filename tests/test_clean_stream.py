@@ -65,3 +65,10 @@ def test_a_copy_is_recognised_however_late(spark):
     assert lake.read_layer(spark, root, "quarantine", "records").select("reason").distinct().collect() == [("bad_json",)]
     silver = lake.read_layer(spark, root, "silver", "product")
     assert silver.count() == 4 and silver.where("processed_at is null").isEmpty()
+
+
+def test_a_folder_feed_of_rejects_and_an_empty_one(spark, tmp_path):
+    records_df(spark, [(PRODUCT, "{", 0, 1, 0), (PRODUCT, None, 0, 2, 0)]).write.parquet(f"{tmp_path}/rejects/cdc_records.parquet")
+    [got] = clean.clean_medallion_stream(spark, f"{tmp_path}/rejects").collect()
+    assert tuple(got) == (PRODUCT, 2, 1, 1, 0, 0, 0, 0)
+    assert clean.clean_medallion_stream(spark, f"{tmp_path}/nothing").collect() == []

@@ -100,3 +100,12 @@ def test_valid_records_reach_silver_and_rejects_quarantine(spark, odd, tmp_path)
         assert silver.count() == want > 0 and silver.where("processed_at is null").isEmpty()
     rejects = spark.read.parquet(f"{tmp_path}/quarantine/records")
     assert rejects.count() == sum(r.reason is not None for r in checked) > 0
+
+
+def test_rejects_are_found_by_compiled_code(spark, odd):
+    """Checks too large to compile would run interpreted, several times slower."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert feed.quarantine_rejects(spark, odd).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")

@@ -73,3 +73,9 @@ def test_types_and_shared_names(spark, tmp_path):
     table = spark.read.parquet(f"{tmp_path}/silver/product").orderBy("productid").collect()
     assert [(r.on_sale, r.stock, r.weight, r.tags, r.gone, r.size) for r in table] == [
         (True, 3, 1.0, '["a"]', None, 2.0**63), (False, 4, 2.5, "b ", None, 1000.0)]
+
+
+def test_events_are_staged_once_for_all_tables(spark, small, tmp_path):
+    evolve.write_evolved(parsed_feed(spark, small, ["topic"]), str(tmp_path))
+    staged = spark.read.parquet(f"{tmp_path}/staged/source_images")
+    assert staged.count() == sum(spark.read.parquet(f"{tmp_path}/silver/{s.silver_table}").count() for s in RETAIL)

@@ -7,13 +7,12 @@ here follow the source instead: one column for each field that any event carries
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import json as J
 from tributary.functions.names import normalize_name
-from tributary.operators.envelope import after
+from tributary.operators.envelope import after, with_columns_once
 from tributary.plans.common import parsed_feed
 from tributary.plans.specs import RETAIL, TableSpec
 from tributary.session import new_run_dir
@@ -22,24 +21,38 @@ from tributary.sources import lake
 SPARK_TYPES = {"boolean": "boolean", "long": "bigint", "double": "double", "string": "string"}
 
 
-def source_fields(image: Column) -> Column:
-    """The fields of an after image as a map of column names to values.
-
-    Of fields whose names clean up to the same column, the first one with a value fills it.
-    """
-    entries = F.map_entries(F.try_variant_get(image, "$", "map<string,variant>"))
-    named = F.transform(entries, lambda e: F.struct(normalize_name(e["key"]).alias("name"), F.when(J.is_present(e["value"]), e["value"]).alias("value")))
-    ranked = F.concat(F.filter(named, lambda e: e["value"].isNotNull()), F.filter(named, lambda e: e["value"].isNull()))
-    names = F.transform(ranked, lambda e: e["name"])
-    return F.map_from_entries(F.filter(ranked, lambda e, i: F.array_position(names, e["name"]) == i + 1))
-
-
-def entity_fields(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
-    """One row per event that the declared Silver tables keep: its table and all its fields."""
+def entity_images(parsed: DataFrame, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
+    """One row per event that the declared Silver tables keep: its table and its after image."""
     table = F.coalesce(*[F.when((F.col("topic") == s.topic) & J.as_number(J.get(after(), J.json_path(s.key[0])), "bigint").isNotNull(), s.table)
                          for s in specs])
     rows = parsed.where(F.col("topic").isin(*[s.topic for s in specs]) & F.col("parsed") & F.col("has_after"))
-    return rows.select(table.alias("table_name"), source_fields(after()).alias("fields")).where(F.col("table_name").isNotNull())
+    return with_columns_once(rows, table.alias("table_name")).where(F.col("table_name").isNotNull()).select("table_name", after().alias("image"))
+
+
+def fields_of(image: str) -> Column:
+    return F.try_variant_get(image, "$", "map<string,variant>")
+
+
+def source_columns(images: DataFrame) -> dict[str, dict[str, list[str]]]:
+    """For each table its columns, each with the source fields whose names clean up to it."""
+    seen = images.select("table_name", F.explode(F.map_keys(fields_of("image"))).alias("field")).distinct()
+    found: dict[str, dict[str, list[str]]] = {}
+    for table, field, column in sorted(tuple(r) for r in seen.select("*", normalize_name("field")).collect()):
+        found.setdefault(table, {}).setdefault(column, []).append(field)
+    return found
+
+
+def column_values(images: DataFrame, table: str, columns: dict[str, list[str]]) -> DataFrame:
+    """The rows of one table as ``row``, a struct of its columns' values.
+
+    Of the fields that share a column, the first one with a value fills it.
+    """
+    def filled(fields: list[str]) -> Column:
+        values = [F.try_element_at("fields", F.lit(f)) for f in fields]
+        return F.coalesce(*[F.when(J.is_present(v), v) for v in values])
+
+    rows = with_columns_once(images.where(F.col("table_name") == table), fields_of("image").alias("fields"))
+    return with_columns_once(rows, F.struct(*[filled(fields).alias(c) for c, fields in columns.items()]).alias("row")).select("table_name", "row")
 
 
 def is_whole(value: Column) -> Column:
@@ -49,10 +62,10 @@ def is_whole(value: Column) -> Column:
     return J.as_number(value, "bigint").isNotNull() & whole
 
 
-def column_types(fields: DataFrame) -> DataFrame:
-    """Every column of each table with the first type that fits all its values, and how many it has."""
+def column_types(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Every column of a table with the first type that fits all its values, and how many it has."""
     value = F.col("value")
-    seen = fields.select("table_name", F.explode("fields").alias("column_name", "value"))
+    seen = rows.select("table_name", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("row")[c].alias("value")) for c in columns])))
     flags = seen.select("table_name", "column_name", value.isNotNull().alias("filled"), (F.schema_of_variant(value) == "BOOLEAN").alias("is_boolean"),
                         is_whole(value).alias("is_long"), J.is_number(value).alias("is_double"))
     found = flags.groupBy("table_name", "column_name").agg(
@@ -62,25 +75,27 @@ def column_types(fields: DataFrame) -> DataFrame:
 
 
 def typed_column(name: str, kind: str) -> Column:
-    value = F.try_element_at("fields", F.lit(name))
+    value = F.col("row")[name]
     return (F.try_variant_get(value, "$", "boolean") if kind == "boolean" else J.typed(value, SPARK_TYPES[kind])).alias(name)
 
 
 def write_evolved(parsed: DataFrame, root: str, specs: tuple[TableSpec, ...] = RETAIL) -> DataFrame:
     """Write the Silver tables with all their columns below ``root``; returns the columns.
 
-    Only the list of columns, which the source's schema bounds, passes through the driver.
+    The feed is parsed once, into ``staged/source_images``, from which the
+    columns are found and the tables written.  Only the list of columns, which
+    the source's schema bounds, passes through the driver.
     """
-    fields = entity_fields(parsed, specs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        columns = sorted(tuple(r) for r in column_types(fields).collect())
-        for s in specs:
-            typed = [typed_column(name, kind) for table, name, kind, _ in columns if table == s.table]
-            if typed:
-                lake.layer_append(fields.where(F.col("table_name") == s.table).select(*typed), root, "silver", s.silver_table)
-    finally:
-        fields.unpersist()
-    return parsed.sparkSession.createDataFrame(columns, "table_name string, column_name string, type string, n_values long")
+    spark, found = parsed.sparkSession, entity_images(parsed, specs)
+    images = spark.read.schema(found.schema).parquet(lake.layer_append(found, root, "staged", "source_images"))
+    written: list[tuple] = []
+    for table, columns in source_columns(images).items():
+        rows = column_values(images, table, columns)
+        typed = sorted(tuple(r) for r in column_types(rows, list(columns)).collect())
+        [silver_table] = [s.silver_table for s in specs if s.table == table]
+        lake.layer_append(rows.select(*[typed_column(name, kind) for _, name, kind, _ in typed]), root, "silver", silver_table)
+        written.extend(typed)
+    return spark.createDataFrame(written, "table_name string, column_name string, type string, n_values long")
 
 
 def evolve_silver(spark: SparkSession, folder: str) -> DataFrame:

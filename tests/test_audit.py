@@ -116,3 +116,9 @@ def test_deleted_customers_are_erased_and_nothing_else(spark, odd):
                     assert not any(image.get(f) for f in audit.PERSONAL)
     again, more = audit.without_deleted_customers(bronze)
     assert more.count() == 0 and rows(again.collect()) == rows(bronze.collect())
+
+
+def test_lost_changes_parse_the_feed_once(spark, small):
+    """The scan over each row's changes reads them several times, from a table written for it."""
+    files = audit.lost_changes(spark, small).inputFiles()
+    assert files and not any("cdc_records" in f for f in files)

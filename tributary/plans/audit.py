@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.operators.changes import deleted_keys
 from tributary.operators.envelope import change_events, parse_envelope
 from tributary.operators.erase import erase_rows, may_hold, with_rows_held
-from tributary.operators.lost import lost_changes as find_lost
+from tributary.operators.lost import contradictions, placed_changes
 from tributary.plans.common import parsed_feed, write_table
 from tributary.plans.medallion import subscribed_records
 from tributary.plans.specs import CUSTOMER
@@ -19,7 +19,8 @@ PERSONAL = ("firstname", "lastname", "emailaddress")
 
 def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change events that contradict the previous event of their row."""
-    return find_lost(change_events(parsed_feed(spark, folder, ["topic", "partition", "offset"])))
+    events = change_events(parsed_feed(spark, folder, ["topic", "partition", "offset"]))
+    return contradictions(write_table(spark, placed_changes(events), "placed_changes"))
 
 
 def without_deleted_customers(records: DataFrame) -> tuple[DataFrame, DataFrame]:

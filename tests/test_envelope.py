@@ -32,6 +32,15 @@ def test_parse_flags(spark):
     assert got[7].has_before and not got[7].has_after
 
 
+def test_images_are_told_by_kind_not_by_content(spark):
+    """Describing every field of an image, only to see that it is an object, costs as much as reading it."""
+    images = ['{}', '{"productid":1}', '{"a":{"b":[1]}}', 'null', '[{}]', '"{}"', '1', 'true']
+    recs = records_df(spark, [(P, envelope("c", raw_after=a), 0, i, 0) for i, a in enumerate(images)])
+    flags = parse_envelope(recs).select("offset", "has_before", "has_after")
+    assert {r.offset: r.has_after for r in flags.collect()} == {i: i < 3 for i in range(len(images))}
+    assert "schemaofvariant" not in flags._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+
+
 def test_numbers_truncate_and_check_type(spark):
     raw = ('{"salesorderid":30000123.0,"lineitem":2,"customerid":-12.9,"productid":"77",'
            '"orderqty":2147483648,"orderdate":"2026-03-22","lineitemtotal":12345678.55555}')

@@ -8,6 +8,7 @@ from tests.conftest import envelope, records_df
 from tributary.operators.envelope import change_events, parse_envelope, validate_rows
 from tributary.plans import medallion as M
 from tributary.plans.specs import CUSTOMER, PRODUCT, SALESORDER
+from tributary.streaming.medallion import typed_batch
 
 C, P, S = CUSTOMER.topic, PRODUCT.topic, SALESORDER.topic
 
@@ -41,6 +42,17 @@ def test_images_are_told_by_kind_not_by_content(spark):
     assert "schemaofvariant" not in flags._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
 
 
+def test_a_batch_is_typed_without_copying_envelopes(spark):
+    """Only the fields of the after image are taken from a parsed value; copying the rest costs as much as parsing it."""
+    good = envelope("c", {"customerid": 1, "firstname": "Ann"})
+    values = [good, " \n" + good, good + " x", f"[{good}]", good.encode().replace(b"Ann", b"\xff"), None, "",
+              envelope("c", raw_after='[{"customerid":1}]'), envelope("c", raw_after='{"customerid":"1"}'), envelope("d", None, {"customerid": 1})]
+    typed = typed_batch(records_df(spark, [(C, v, 0, i, 0) for i, v in enumerate(values)]), keep=("offset",))
+    assert {r.offset: r.customer.first_name for r in typed.where("customer is not null").collect()} == {0: "Ann", 1: "Ann"}
+    assert typed.where("product is not null or salesorder is not null").isEmpty()
+    assert "$[0], VariantType" not in typed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_numbers_truncate_and_check_type(spark):
     raw = ('{"salesorderid":30000123.0,"lineitem":2,"customerid":-12.9,"productid":"77",'
            '"orderqty":2147483648,"orderdate":"2026-03-22","lineitemtotal":12345678.55555}')

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.time import utc_instant, utc_now
-from tributary.operators.envelope import after, parse_envelope, typed_fields, with_columns_once
+from tributary.operators.envelope import after_fields, typed_fields
 from tributary.plans.medallion import BRONZE_TABLE, layer_counts
 from tributary.plans.specs import RETAIL, SUBSCRIPTION, TableSpec
 from tributary.sources import lake
@@ -70,12 +70,12 @@ def stream_run_id(spark: SparkSession, checkpoint: str) -> str:
 def typed_batch(raw: DataFrame, specs: tuple[TableSpec, ...] = RETAIL, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw record holding, per table, its typed Silver columns as a
     struct (NULL when the record does not produce a row of that table), after the columns in ``keep``."""
-    parsed = parse_envelope(raw.select("topic", "value", *keep), keep=["topic", *keep])
-    parsed = with_columns_once(parsed, F.when(F.col("has_after"), after()).alias("image"))
-    image, cols = F.col("image"), []
+    names = list(dict.fromkeys(name for s in specs for f, _ in s.layer_fields("silver") for name in f.sources))
+    parsed, image = after_fields(raw, names, keep=["topic", *keep])
+    cols = []
     for s in specs:
         row = F.struct(*typed_fields(image, s, "silver"))
-        ok = (F.col("topic") == s.topic) & image.isNotNull() & row[s.required("silver")].isNotNull()
+        ok = (F.col("topic") == s.topic) & row[s.required("silver")].isNotNull()
         cols.append(F.when(ok, row).alias(s.table))
     return parsed.select(*keep, *cols)
 
